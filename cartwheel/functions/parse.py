@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.config import LOG_HEADER
 
+# A leading byte-order mark or the final carriage return.
+_STRIP = r"^\x{FEFF}|\r\z"
+
 RAW_FIELDS = ("user_id", "item_id", "category_id", "behavior_type", "timestamp")
 
 # An optionally signed integer, bare or inside one pair of double quotes; \z so
@@ -21,10 +24,14 @@ _INTEGER_FIELD = r'^("[+-]?[0-9]+"|[+-]?[0-9]+)\z'
 
 
 def strip_line(line: Column) -> Column:
-    """Drop one leading byte-order mark and one trailing carriage return."""
-    no_bom = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
-    return (F.when(no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1))
-            .otherwise(no_bom))
+    """Drop one leading byte-order mark and one trailing carriage return.
+
+    One regular expression does both: ``^\\x{FEFF}`` can only match once at
+    the start and ``\\r\\z`` only the very last character.  Keeping this a
+    single expression matters because filters on parsed fields are pushed
+    below the projection and inline it.
+    """
+    return F.regexp_replace(line, _STRIP, "")
 
 
 def integer_field(field: Column) -> Column:

@@ -39,8 +39,15 @@ def rejection_reason(start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
 
 def classify_lines(lines: DataFrame, start: _dt.date = WINDOW_START,
                    end: _dt.date = WINDOW_END, tz: str = "UTC") -> DataFrame:
-    """Parsed lines with ``reason`` (null for accepted lines)."""
-    return parse_lines_with_status(lines).withColumn("reason", rejection_reason(start, end, tz))
+    """Parsed lines with ``reason`` (null for accepted lines).
+
+    The parsed row is produced by a one-element ``inline``: a later filter on
+    ``reason`` then stays above it, so each line is parsed once.  A plain
+    projection would let the optimizer push that filter below it and repeat
+    the whole parse inside the filter condition.
+    """
+    parsed = parse_lines_with_status(lines).withColumn("reason", rejection_reason(start, end, tz))
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def accepted_events(classified: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -1,0 +1,62 @@
+"""An append-only log of micro-batch outputs, safe under replays.
+
+A streaming sink written from ``foreachBatch`` may see the same batch id twice
+when a query restarts after a failure.  Each batch therefore writes to its own
+folder ``<root>/batch=<id>/v=<version>``; a replay adds a newer version beside
+the old one instead of overwriting, and readers take only the newest committed
+version of each batch (Spark writes ``_SUCCESS`` when the write commits).  The
+log never deletes anything.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class BatchLog:
+    """Micro-batch outputs under one root folder, one folder per batch id."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def write(self, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write one batch's rows; returns the folder written."""
+        path = f"{self.root}/batch={batch_id:012d}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+
+    def committed(self) -> list[str]:
+        """The newest committed version folder of every batch, in batch order."""
+        p = self._Path(self.root)
+        fs = p.getFileSystem(self._conf)
+        if not fs.exists(p):
+            return []
+        out = []
+        batches = [s.getPath() for s in fs.listStatus(p)
+                   if s.isDirectory() and s.getPath().getName().startswith("batch=")]
+        for batch in sorted(batches, key=lambda b: b.getName()):
+            versions = sorted(
+                s.getPath().toString() for s in fs.listStatus(batch)
+                if s.isDirectory() and s.getPath().getName().startswith("v=")
+                and fs.exists(self._Path(s.getPath(), "_SUCCESS")))
+            if versions:
+                out.append(versions[-1])
+        return out
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """All committed batches as one table (empty with ``schema`` if none)."""
+        paths = self.committed()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
