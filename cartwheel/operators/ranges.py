@@ -5,10 +5,10 @@ date or a start after the end selects none, and requests are independent even
 when their ranges repeat.
 
 Joining every event to every request covering its date would copy the event
-table once per overlapping request.  Instead events are first reduced to small
-per-date tables (counts per date, distinct user-date pairs, per-date category
-purchases, per-date hour counts) and only those meet the request dates, in an
-equi-join on ``date``.
+table once per overlapping request.  Instead the events are read once and
+reduced, in one grouping-sets aggregate, to per-date tables (rows per user and
+code, purchases per category, events per hour and code); only those meet the
+request dates, in an equi-join on ``date``.
 
 Distinct users per request need no per-request grouping of users: a user is
 counted in a request at the first date of the range on which they are active,
@@ -67,38 +67,90 @@ def requested_span(windows: DataFrame, start: _dt.date = WINDOW_START,
     return row["lo"], row["hi"]
 
 
-def _first_in_range(pairs: DataFrame, keys: list[str]) -> DataFrame:
+# Grouping sets of the request activity table, one scan and one shuffle for all
+# per-request figures: per-user rows, per-category purchases, per-hour counts.
+_ACTIVITY_COLUMNS = ["date", "user_id", "behavior_type", "category_id", "hour"]
+_ACTIVITY_SETS = {
+    "user": ["date", "user_id", "behavior_type"],
+    "category": ["date", "category_id"],
+    "hour": ["date", "hour", "behavior_type"],
+}
+
+
+def _set_id(name: str) -> int:
+    """Spark's grouping id of a set: one bit per column left out, first column highest."""
+    used = set(_ACTIVITY_SETS[name])
+    n = len(_ACTIVITY_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_ACTIVITY_COLUMNS) if c not in used)
+
+
+def request_activity(ev: DataFrame) -> DataFrame:
+    """Events reduced once to everything the date-range figures need.
+
+    One ``GROUPING SETS`` aggregate over the events: rows per (date, user,
+    code), purchases per (date, category) and events per (date, hour, code).
+    The event table is read once; each set is pre-aggregated in the scan task,
+    so a hot user or category ships one row per task and set.
+    """
+    code = F.col("behavior_type")
+    return (ev.groupingSets([_ACTIVITY_SETS[k] for k in ("user", "category", "hour")],
+                            *_ACTIVITY_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(code == "buy").alias("buys"),
+                 F.grouping_id().alias("_set")))
+
+
+def activity_set(activity: DataFrame, name: str) -> DataFrame:
+    """The rows of one grouping set, with only that set's columns."""
+    return activity.where(F.col("_set") == _set_id(name)).select(
+        *_ACTIVITY_SETS[name], "n", "buys")
+
+
+def _per_user(activity: DataFrame) -> DataFrame:
+    """Per-user activity rows, hash-partitioned by user so that both the per-user
+    and the per-(user, code) windows below run without another shuffle.  A user
+    has at most one row per day and code, so no partition holds a hot user's events."""
+    return activity_set(activity, "user").repartition("user_id")
+
+
+def _with_neighbours(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``_prev`` (previous active date) and ``_next_day`` (active the next day)
-    to distinct (keys, date) rows."""
+    to rows with one row per (keys, date)."""
     w = Window.partitionBy(*keys).orderBy("date")
-    return (pairs
+    return (rows
             .withColumn("_prev", F.lag("date").over(w))
             .withColumn("_next_day", F.lead("date").over(w) == F.date_add(F.col("date"), 1)))
 
 
-def users_and_retention(ev: DataFrame, dates: DataFrame) -> DataFrame:
+def _firsts_in_range(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows dated inside a request whose previous active date is before its start:
+    one row per request and key."""
+    return (rows.join(dates, "date", "inner")
+            .where(F.col("_prev").isNull() | (F.col("_prev") < F.col("start_date"))))
+
+
+def users_and_retention(activity: DataFrame, dates: DataFrame) -> DataFrame:
     """Per valid request: distinct users selected and users retained next day.
 
     A user is retained when active, within the range, on the day after their
     first active date in the range.
     """
-    pairs = _first_in_range(ev.select("user_id", "date").distinct(), ["user_id"])
-    firsts = (pairs.join(dates, "date", "inner")
-              .where(F.col("_prev").isNull() | (F.col("_prev") < F.col("start_date"))))
+    user_days = _per_user(activity).select("user_id", "date").distinct()
+    firsts = _firsts_in_range(_with_neighbours(user_days, ["user_id"]), dates)
     retained = F.coalesce(F.col("_next_day"), F.lit(False)) & (
         F.date_add(F.col("date"), 1) <= F.col("end_date"))
     return firsts.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("total_users"), F.count_if(retained).alias("retained"))
 
 
-def event_totals(ev: DataFrame, dates: DataFrame) -> DataFrame:
+def event_totals(activity: DataFrame, dates: DataFrame) -> DataFrame:
     """Per valid request: views and purchases selected."""
     code = F.col("behavior_type")
-    per_date = ev.groupBy("date").agg(F.count_if(code == "pv").alias("pv"),
-                                      F.count_if(code == "buy").alias("buy"))
+    per_date = (activity_set(activity, "hour").where(code.isin("pv", "buy"))
+                .groupBy("date").agg(F.sum(F.when(code == "pv", F.col("n"))).alias("pv"),
+                                     F.sum(F.when(code == "buy", F.col("n"))).alias("buy")))
     return (per_date.join(dates, "date", "inner").groupBy("request_id")
-            .agg(F.sum("pv").cast("bigint").alias("total_pv"),
-                 F.sum("buy").cast("bigint").alias("total_buy")))
+            .agg(F.coalesce(F.sum("pv"), F.lit(0)).cast("bigint").alias("total_pv"),
+                 F.coalesce(F.sum("buy"), F.lit(0)).cast("bigint").alias("total_buy")))
 
 
 def _retention(retained, users):
@@ -106,11 +158,12 @@ def _retention(retained, users):
 
 
 def dashboard_kpis(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
-                   end: _dt.date = WINDOW_END) -> DataFrame:
+                   end: _dt.date = WINDOW_END, activity: DataFrame | None = None) -> DataFrame:
     """Per request: users, views, purchases, conversion and next-day retention."""
     dates = request_dates(windows, start, end)
-    users = users_and_retention(ev, dates)
-    totals = event_totals(ev, dates)
+    activity = request_activity(ev) if activity is None else activity
+    users = users_and_retention(activity, dates)
+    totals = event_totals(activity, dates)
     out = (windows.select(*REQUEST_KEYS)
            .join(users, "request_id", "left").join(totals, "request_id", "left")
            .fillna(0, ["total_users", "retained", "total_pv", "total_buy"]))
@@ -120,9 +173,10 @@ def dashboard_kpis(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_S
 
 
 def retention_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
-                        end: _dt.date = WINDOW_END) -> DataFrame:
+                        end: _dt.date = WINDOW_END, activity: DataFrame | None = None) -> DataFrame:
     """Per request: users, retained users and next-day retention."""
-    users = users_and_retention(ev, request_dates(windows, start, end))
+    activity = request_activity(ev) if activity is None else activity
+    users = users_and_retention(activity, request_dates(windows, start, end))
     out = (windows.select("request_id").join(users, "request_id", "left")
            .fillna(0, ["total_users", "retained"]))
     return out.select("request_id", F.col("total_users").alias("users"), "retained",
@@ -130,13 +184,13 @@ def retention_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WIN
 
 
 def funnel_step_users(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
-                      end: _dt.date = WINDOW_END, codes: tuple[str, ...] = CODES) -> DataFrame:
+                      end: _dt.date = WINDOW_END, codes: tuple[str, ...] = CODES,
+                      activity: DataFrame | None = None) -> DataFrame:
     """Per request: one column per code with the distinct users of that step."""
     dates = request_dates(windows, start, end)
-    triples = (ev.where(is_known(F.col("behavior_type"), codes))
-               .select("user_id", "behavior_type", "date").distinct())
-    firsts = (_first_in_range(triples, ["user_id", "behavior_type"]).join(dates, "date", "inner")
-              .where(F.col("_prev").isNull() | (F.col("_prev") < F.col("start_date"))))
+    activity = request_activity(ev) if activity is None else activity
+    steps = _per_user(activity).where(is_known(F.col("behavior_type"), codes))
+    firsts = _firsts_in_range(_with_neighbours(steps, ["user_id", "behavior_type"]), dates)
     per_code = firsts.groupBy("request_id").agg(
         *[F.count_if(F.col("behavior_type") == c).alias(c) for c in codes])
     return (windows.select("request_id").join(per_code, "request_id", "left")
@@ -144,9 +198,10 @@ def funnel_step_users(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDO
 
 
 def funnel_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
-                     end: _dt.date = WINDOW_END, codes: tuple[str, ...] = CODES) -> DataFrame:
+                     end: _dt.date = WINDOW_END, codes: tuple[str, ...] = CODES,
+                     activity: DataFrame | None = None) -> DataFrame:
     """Four rows per request: step users and step-to-step rates."""
-    wide = funnel_step_users(ev, windows, start, end, codes)
+    wide = funnel_step_users(ev, windows, start, end, codes, activity)
     steps = []
     for i, code in enumerate(codes):
         rate = (F.lit(None).cast("double") if i == 0
@@ -159,31 +214,31 @@ def funnel_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW
 
 
 def top_categories_by_window(ev: DataFrame, windows: DataFrame, k: int = 3,
-                             start: _dt.date = WINDOW_START,
-                             end: _dt.date = WINDOW_END) -> DataFrame:
+                             start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
+                             activity: DataFrame | None = None) -> DataFrame:
     """Per request: the ``k`` best-selling categories, numbered from 1."""
     dates = request_dates(windows, start, end)
-    per_date = (ev.where((F.col("behavior_type") == "buy") & F.col("category_id").isNotNull())
-                .groupBy("date", "category_id").agg(F.count(F.lit(1)).alias("_n")))
+    activity = request_activity(ev) if activity is None else activity
+    per_date = (activity_set(activity, "category")
+                .where(F.col("category_id").isNotNull() & (F.col("buys") > 0)))
     per_request = (per_date.join(dates, "date", "inner")
                    .groupBy("request_id", "category_id")
-                   .agg(F.sum("_n").cast("bigint").alias("purchases")))
+                   .agg(F.sum("buys").cast("bigint").alias("purchases")))
     return top_categories_per(per_request, ["request_id"], k).select(
         "request_id", "position", "category_id", "purchases")
 
 
 def peak_hours_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ...] = ("pv", "buy"),
-                         start: _dt.date = WINDOW_START,
-                         end: _dt.date = WINDOW_END) -> DataFrame:
+                         start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
+                         activity: DataFrame | None = None) -> DataFrame:
     """Per request and code: busiest hour of day (earliest on ties) and its count."""
     dates = request_dates(windows, start, end)
-    per_date = (ev.where(F.col("behavior_type").isin(*codes))
-                .groupBy("date", "hour", "behavior_type").agg(F.count(F.lit(1)).alias("_n")))
+    activity = request_activity(ev) if activity is None else activity
+    per_date = activity_set(activity, "hour").where(F.col("behavior_type").isin(*codes))
     per_request = (per_date.join(dates, "date", "inner")
                    .groupBy("request_id", "behavior_type", "hour")
-                   .agg(F.sum("_n").cast("bigint").alias("n")))
+                   .agg(F.sum("n").cast("bigint").alias("n")))
     best = F.max_by(F.struct("hour", "n"), F.struct(F.col("n"), -F.col("hour")))
     return (per_request.groupBy("request_id", "behavior_type").agg(best.alias("_b"))
             .select("request_id", "behavior_type", F.col("_b.hour").cast("int").alias("peak_hour"),
                     F.col("_b.n").alias("n")))
-

@@ -17,7 +17,7 @@ from cartwheel.config import WINDOW_END, WINDOW_START
 from cartwheel.operators import (approx, categories, cleaning, funnel, hourly, kpis, retention,
                                  summary)
 from cartwheel.plans.common import cleaned_log, default_store, report
-from cartwheel.sources.tables import EVENT_SCHEMA, behavior_log
+from cartwheel.sources.tables import EVENT_SCHEMA, RAW_SCHEMA, behavior_log
 
 
 def write_events(spark: SparkSession, ev: DataFrame, store_root: str | None = None) -> DataFrame:
@@ -244,3 +244,44 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers, within the approximate contract's bounds."""
     return approx.approx_top_categories(cleaned_log(spark, data_dir), 5)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: clean a raw log into the store, or report over stored events."""
+    import argparse
+
+    from cartwheel.session import build_session
+    parser = argparse.ArgumentParser(description="Clean the event log and report on it.")
+    sub = parser.add_subparsers(dest="command", required=True)
+    clean = sub.add_parser("clean", help="clean a raw log table into user_behavior")
+    clean.add_argument("--log", required=True, help="raw log table (Parquet)")
+    clean.add_argument("--store", default=None, help="root of the versioned table store")
+    clean.add_argument("--start", type=_dt.date.fromisoformat, default=WINDOW_START)
+    clean.add_argument("--end", type=_dt.date.fromisoformat, default=WINDOW_END)
+    clean.add_argument("--tz", default="UTC")
+    for name in ("funnel", "hourly"):
+        cmd = sub.add_parser(name, help=f"{name} report over a stored user_behavior table")
+        cmd.add_argument("--events", default=None, help="user_behavior folder (default: current)")
+        cmd.add_argument("--store", default=None, help="root of the versioned table store")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    if args.command == "clean":
+        raw = spark.read.schema(RAW_SCHEMA).parquet(args.log)
+        write_events(spark, cleaning.clean_events(raw, args.start, args.end, args.tz), args.store)
+        return
+    events = args.events or default_store(spark, args.store).current("user_behavior")
+    if events is None:
+        raise SystemExit("no user_behavior table yet; run the clean command first")
+    ev = read_events(spark, events)
+    if args.command == "funnel":
+        funnel.funnel_analysis(ev).orderBy("step_no").show(truncate=False)
+    else:
+        hourly.hourly_matrix(ev).orderBy("hour").show(24, truncate=False)
+        peaks = {r["behavior_type"]: r["peak_hour"] for r in hourly.peak_hours(ev).collect()}
+        if "buy" in peaks:
+            peaks["push_hour"] = (peaks["buy"] - 1) % 24
+        print(peaks)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,7 +3,9 @@
 Every request in ``report_windows`` is answered in one job.  Before anything
 else the requests are reduced to the span of dates any of them can select (two
 scalars), and cleaning uses that span as its window, so the raw-time bounds
-reach the Parquet scan and only those dates are read.
+reach the Parquet scan and only those dates are read.  The events are then
+reduced once to a compact activity table, written to the work folder, from
+which every figure is computed.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.config import AS_OF, WINDOW_END, WINDOW_START
 from cartwheel.operators import ranges, reports, rfm
 from cartwheel.plans.common import cleaned_log
+from cartwheel.session import new_run_dir
 from cartwheel.sources.tables import report_windows, stored_user_summary
 
 
@@ -26,50 +29,68 @@ def _requests_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return windows, ev
 
 
+def request_activity_table(spark: SparkSession, ev: DataFrame) -> DataFrame:
+    """Write the compact request activity once and read it back.
+
+    Every per-request figure reads this table instead of the events, so the
+    event log is scanned once per job, and a lost executor recomputes from the
+    written table rather than from the log.  It is partitioned by grouping set,
+    so each figure reads only its set's files.
+    """
+    path = new_run_dir(spark, "request-activity")
+    ranges.request_activity(ev).write.partitionBy("_set").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    windows, ev = _requests_and_events(spark, data_dir)
+    return windows, ev, request_activity_table(spark, ev)
+
+
 def _literal_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.user_rfm(stored_user_summary(spark, data_dir), AS_OF, "literal")
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, views, purchases, conversion and retention per request."""
-    windows, ev = _requests_and_events(spark, data_dir)
-    return ranges.dashboard_kpis(ev, windows)
+    windows, ev, activity = _inputs(spark, data_dir)
+    return ranges.dashboard_kpis(ev, windows, activity=activity)
 
 
 def funnel_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-step funnel and rates per request."""
-    windows, ev = _requests_and_events(spark, data_dir)
-    return ranges.funnel_by_window(ev, windows)
+    windows, ev, activity = _inputs(spark, data_dir)
+    return ranges.funnel_by_window(ev, windows, activity=activity)
 
 
 def top_categories_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling categories per request."""
-    windows, ev = _requests_and_events(spark, data_dir)
-    return ranges.top_categories_by_window(ev, windows, 3)
+    windows, ev, activity = _inputs(spark, data_dir)
+    return ranges.top_categories_by_window(ev, windows, 3, activity=activity)
 
 
 def retention_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day retention within each request's range."""
-    windows, ev = _requests_and_events(spark, data_dir)
-    return ranges.retention_by_window(ev, windows)
+    windows, ev, activity = _inputs(spark, data_dir)
+    return ranges.retention_by_window(ev, windows, activity=activity)
 
 
 def peak_hours_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest view and purchase hour per request."""
-    windows, ev = _requests_and_events(spark, data_dir)
-    return ranges.peak_hours_by_window(ev, windows)
+    windows, ev, activity = _inputs(spark, data_dir)
+    return ranges.peak_hours_by_window(ev, windows, activity=activity)
 
 
 def insight_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact handed to the insight writer, one row per request."""
-    windows, ev = _requests_and_events(spark, data_dir)
-    return reports.insight_brief(ev, windows, _literal_rfm(spark, data_dir))
+    windows, ev, activity = _inputs(spark, data_dir)
+    return reports.insight_brief(ev, windows, _literal_rfm(spark, data_dir), activity=activity)
 
 
 def report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's figures per request as one long table of sections."""
-    windows, ev = _requests_and_events(spark, data_dir)
-    return reports.report_table(ev, windows, _literal_rfm(spark, data_dir))
+    windows, ev, activity = _inputs(spark, data_dir)
+    return reports.report_table(ev, windows, _literal_rfm(spark, data_dir), activity=activity)
 
 
 def insight_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.config import AS_OF, WINDOW_END, WINDOW_START
+from cartwheel.config import AS_OF, SEGMENT_ACTIONS, WINDOW_END, WINDOW_START
 from cartwheel.operators import rfm, summary
 from cartwheel.plans.behavior import write_events
 from cartwheel.plans.common import cleaned_log, default_store, report
@@ -33,9 +33,12 @@ def score_users(spark: SparkSession, summary_df: DataFrame, as_of: _dt.date = AS
     store = default_store(spark, store_root)
     path = store.write("user_rfm", rfm.user_rfm(summary_df, as_of, mode))
     scored = spark.read.parquet(path)
-    shares = {r["segment"]: (r["users"], round(r["share"], 1))
-              for r in rfm.segment_shares(scored).collect()}
-    advice = [r["action"] for r in rfm.segment_advice(scored).collect()]
+    # At most six segment rows come back to the driver; shares and advice follow.
+    counts = {r["segment"]: r["users"] for r in rfm.segment_counts(scored).collect()}
+    total = sum(counts.values())
+    shares = {seg: (n, round(n / total * 100, 1)) for seg, n in counts.items()}
+    advice = [action for seg, action, share in SEGMENT_ACTIONS
+              if counts.get(seg, 0) > share * total]
     report("user_rfm", path=path, mode=mode, segments=shares, advice=advice)
     return scored.select(*rfm.RFM_COLUMNS)
 

@@ -14,10 +14,16 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let small shuffles keep several partitions so CPU-heavy windows and joins
+    # after them still use every core; large shuffles are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Building a job's DataFrames costs a JVM round trip per call; call-site
+    # capture for error messages adds two more per call, so it is off.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -60,26 +60,25 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
-    """A whole stored table, or only ``columns`` of it (pruned at the scan)."""
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(*columns) if columns else df
+               schema: T.StructType | None = None) -> DataFrame:
+    """A stored table; with ``schema``, only its columns are read and no footer is
+    sampled to infer the schema."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def behavior_log(spark: SparkSession, folder: str) -> DataFrame:
     """The raw event log with its five declared columns."""
-    return read_table(spark, folder, "behavior_log", [f.name for f in RAW_SCHEMA.fields])
+    return read_table(spark, folder, "behavior_log", RAW_SCHEMA)
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_lines", [f.name for f in LOG_LINES_SCHEMA.fields])
+    return read_table(spark, folder, "log_lines", LOG_LINES_SCHEMA)
 
 
 def stored_user_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stored_user_summary",
-                      [f.name for f in SUMMARY_SCHEMA.fields])
+    return read_table(spark, folder, "stored_user_summary", SUMMARY_SCHEMA)
 
 
 def report_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "report_windows",
-                      [f.name for f in REPORT_WINDOWS_SCHEMA.fields])
+    return read_table(spark, folder, "report_windows", REPORT_WINDOWS_SCHEMA)
