@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from cartwheel.operators import ranges
 from cartwheel.plans import behavior, dashboard, segments
 
 
@@ -49,5 +50,8 @@ def test_rfm_scoring_does_not_sort_users_globally(spark, data_dir):
 
 
 def test_requests_read_only_requested_dates(spark, data_dir):
-    plan = _plan(dashboard.dashboard_kpis(spark, data_dir))
+    windows, ev = dashboard._requests_and_events(spark, data_dir)
+    plan = _plan(ranges.request_activity(ev))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in plan
+    # The activity table comes from one scan of the events.
+    assert plan.count("FileScan parquet") == 1
