@@ -20,23 +20,40 @@ def with_thousands(value: Column | str) -> Column:
     return F.format_number(_col(value).cast("bigint"), 0)
 
 
-def percent_hundredths(numerator: Column | str, denominator: Column | str) -> Column:
-    """``numerator / denominator * 100`` in hundredths, rounded half up; 0 if the
-    denominator is 0."""
+def percent_scaled(numerator: Column | str, denominator: Column | str, decimals: int = 2) -> Column:
+    """``numerator / denominator * 100`` in units of ``10**-decimals`` percent,
+    rounded half up; 0 if the denominator is 0."""
+    scale = 100 * 10 ** decimals
     a, b = _col(numerator).cast("decimal(38,0)"), _col(denominator).cast("decimal(38,0)")
     return F.when(b == 0, F.lit(0).cast("bigint")).otherwise(
-        F.floor((a * 20000 + b) / (b * 2)).cast("bigint"))
+        F.floor((a * (2 * scale) + b) / (b * 2)).cast("bigint"))
+
+
+def percent_hundredths(numerator: Column | str, denominator: Column | str) -> Column:
+    """``numerator / denominator * 100`` in hundredths, rounded half up."""
+    return percent_scaled(numerator, denominator, 2)
+
+
+def scaled_text(value: Column | str, decimals: int = 2, suffix: str = "%") -> Column:
+    """An integer in units of ``10**-decimals`` as text with that many decimals,
+    e.g. 313 with two decimals -> ``3.13%``."""
+    v = _col(value)
+    unit = 10 ** decimals
+    sign = F.when(v < 0, "-").otherwise("")
+    mag = F.abs(v)
+    whole = (mag / unit).cast("bigint").cast("string")
+    if decimals == 0:
+        return F.concat(sign, whole, F.lit(suffix))
+    frac = F.lpad((mag % unit).cast("string"), decimals, "0")
+    return F.concat(sign, whole, F.lit("."), frac, F.lit(suffix))
 
 
 def hundredths_text(hundredths: Column | str, suffix: str = "%") -> Column:
     """Hundredths as text with exactly two decimals, e.g. 313 -> ``3.13%``."""
-    h = _col(hundredths)
-    sign = F.when(h < 0, "-").otherwise("")
-    mag = F.abs(h)
-    return F.concat(sign, (mag / 100).cast("bigint").cast("string"), F.lit("."),
-                    F.lpad((mag % 100).cast("string"), 2, "0"), F.lit(suffix))
+    return scaled_text(hundredths, 2, suffix)
 
 
-def percent_text(numerator: Column | str, denominator: Column | str) -> Column:
-    """The percentage of two counts with two decimals, rounded half up."""
-    return hundredths_text(percent_hundredths(numerator, denominator))
+def percent_text(numerator: Column | str, denominator: Column | str, decimals: int = 2) -> Column:
+    """The percentage of two counts with ``decimals`` decimals, rounded half up:
+    two for rates, one for segment shares."""
+    return scaled_text(percent_scaled(numerator, denominator, decimals), decimals)

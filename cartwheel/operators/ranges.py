@@ -53,6 +53,36 @@ def request_dates(windows: DataFrame, start: _dt.date = WINDOW_START,
             .select(*REQUEST_KEYS, F.explode(F.sequence(lo, hi)).alias("date")))
 
 
+# Request dates are broadcast to the event-side joins only up to this many rows.
+DATES_BROADCAST_ROWS = 1_000_000
+
+
+class RequestPlan:
+    """Request dates prepared for the joins, with the span of dates they select.
+
+    The join key is a date, which has few distinct values, so a shuffle join on
+    it would put each date's rows into one task.  The request dates are counted
+    once (with the span, in one small aggregate of the request table) and
+    broadcast when they are at most ``DATES_BROADCAST_ROWS`` rows; beyond that
+    the join is left to the planner.
+    """
+
+    def __init__(self, windows: DataFrame, start: _dt.date = WINDOW_START,
+                 end: _dt.date = WINDOW_END):
+        dates = request_dates(windows, start, end)
+        row = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
+                        F.count(F.lit(1)).alias("n")).first()
+        self.windows = windows
+        self.rows = row["n"]
+        self.span = None if row["lo"] is None else (row["lo"], row["hi"])
+        self.dates = F.broadcast(dates) if self.rows <= DATES_BROADCAST_ROWS else dates
+
+
+def _dates(windows: DataFrame, start: _dt.date, end: _dt.date,
+           plan: "RequestPlan | None") -> DataFrame:
+    return plan.dates if plan is not None else request_dates(windows, start, end)
+
+
 def requested_span(windows: DataFrame, start: _dt.date = WINDOW_START,
                    end: _dt.date = WINDOW_END) -> tuple[_dt.date, _dt.date] | None:
     """Earliest and latest requested date inside the log window (two scalars).
@@ -60,11 +90,7 @@ def requested_span(windows: DataFrame, start: _dt.date = WINDOW_START,
     Used to narrow the event scan to the dates any request can select; None
     when no request selects anything.
     """
-    row = request_dates(windows, start, end).agg(
-        F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]
+    return RequestPlan(windows, start, end).span
 
 
 # Grouping sets of the request activity table, one scan and one shuffle for all
@@ -158,9 +184,10 @@ def _retention(retained, users):
 
 
 def dashboard_kpis(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
-                   end: _dt.date = WINDOW_END, activity: DataFrame | None = None) -> DataFrame:
+                   end: _dt.date = WINDOW_END, activity: DataFrame | None = None,
+                   plan: RequestPlan | None = None) -> DataFrame:
     """Per request: users, views, purchases, conversion and next-day retention."""
-    dates = request_dates(windows, start, end)
+    dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
     users = users_and_retention(activity, dates)
     totals = event_totals(activity, dates)
@@ -173,10 +200,11 @@ def dashboard_kpis(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_S
 
 
 def retention_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
-                        end: _dt.date = WINDOW_END, activity: DataFrame | None = None) -> DataFrame:
+                        end: _dt.date = WINDOW_END, activity: DataFrame | None = None,
+                        plan: RequestPlan | None = None) -> DataFrame:
     """Per request: users, retained users and next-day retention."""
     activity = request_activity(ev) if activity is None else activity
-    users = users_and_retention(activity, request_dates(windows, start, end))
+    users = users_and_retention(activity, _dates(windows, start, end, plan))
     out = (windows.select("request_id").join(users, "request_id", "left")
            .fillna(0, ["total_users", "retained"]))
     return out.select("request_id", F.col("total_users").alias("users"), "retained",
@@ -185,9 +213,10 @@ def retention_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WIN
 
 def funnel_step_users(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
                       end: _dt.date = WINDOW_END, codes: tuple[str, ...] = CODES,
-                      activity: DataFrame | None = None) -> DataFrame:
+                      activity: DataFrame | None = None,
+                      plan: RequestPlan | None = None) -> DataFrame:
     """Per request: one column per code with the distinct users of that step."""
-    dates = request_dates(windows, start, end)
+    dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
     steps = _per_user(activity).where(is_known(F.col("behavior_type"), codes))
     firsts = _firsts_in_range(_with_neighbours(steps, ["user_id", "behavior_type"]), dates)
@@ -199,9 +228,10 @@ def funnel_step_users(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDO
 
 def funnel_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
                      end: _dt.date = WINDOW_END, codes: tuple[str, ...] = CODES,
-                     activity: DataFrame | None = None) -> DataFrame:
+                     activity: DataFrame | None = None,
+                     plan: RequestPlan | None = None) -> DataFrame:
     """Four rows per request: step users and step-to-step rates."""
-    wide = funnel_step_users(ev, windows, start, end, codes, activity)
+    wide = funnel_step_users(ev, windows, start, end, codes, activity, plan)
     steps = []
     for i, code in enumerate(codes):
         rate = (F.lit(None).cast("double") if i == 0
@@ -215,9 +245,10 @@ def funnel_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW
 
 def top_categories_by_window(ev: DataFrame, windows: DataFrame, k: int = 3,
                              start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
-                             activity: DataFrame | None = None) -> DataFrame:
+                             activity: DataFrame | None = None,
+                             plan: RequestPlan | None = None) -> DataFrame:
     """Per request: the ``k`` best-selling categories, numbered from 1."""
-    dates = request_dates(windows, start, end)
+    dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
     per_date = (activity_set(activity, "category")
                 .where(F.col("category_id").isNotNull() & (F.col("buys") > 0)))
@@ -230,9 +261,10 @@ def top_categories_by_window(ev: DataFrame, windows: DataFrame, k: int = 3,
 
 def peak_hours_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ...] = ("pv", "buy"),
                          start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
-                         activity: DataFrame | None = None) -> DataFrame:
+                         activity: DataFrame | None = None,
+                         plan: RequestPlan | None = None) -> DataFrame:
     """Per request and code: busiest hour of day (earliest on ties) and its count."""
-    dates = request_dates(windows, start, end)
+    dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
     per_date = activity_set(activity, "hour").where(F.col("behavior_type").isin(*codes))
     per_request = (per_date.join(dates, "date", "inner")

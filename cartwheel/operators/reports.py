@@ -32,19 +32,20 @@ def _attach_constant(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def insight_brief(ev: DataFrame, windows: DataFrame, rfm: DataFrame,
                   start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
-                  activity: DataFrame | None = None) -> DataFrame:
+                  activity: DataFrame | None = None,
+                  plan: ranges.RequestPlan | None = None) -> DataFrame:
     """One row per request with every fact handed to the insight writer."""
     activity = ranges.request_activity(ev) if activity is None else activity
-    kpis = ranges.dashboard_kpis(ev, windows, start, end, activity)
-    steps = ranges.funnel_step_users(ev, windows, start, end, activity=activity)
+    kpis = ranges.dashboard_kpis(ev, windows, start, end, activity, plan)
+    steps = ranges.funnel_step_users(ev, windows, start, end, activity=activity, plan=plan)
     funnel = steps.select(
         "request_id",
         F.array(*[F.col(c).cast("bigint") for c in CODES]).alias("funnel_users"),
         F.array(*[step_rate(F.col(CODES[i]), F.col(CODES[i - 1]))
                   for i in range(1, len(CODES))]).alias("funnel_rates"))
-    peaks = (ranges.peak_hours_by_window(ev, windows, ("buy",), start, end, activity)
+    peaks = (ranges.peak_hours_by_window(ev, windows, ("buy",), start, end, activity, plan)
              .select("request_id", F.col("peak_hour").alias("buy_peak")))
-    top3 = ranges.top_categories_by_window(ev, windows, 3, start, end, activity)
+    top3 = ranges.top_categories_by_window(ev, windows, 3, start, end, activity, plan)
     top_lists = top3.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "category_id"))).alias("_t"))
     top_lists = top_lists.select("request_id",
@@ -62,10 +63,11 @@ def insight_brief(ev: DataFrame, windows: DataFrame, rfm: DataFrame,
 
 def report_table(ev: DataFrame, windows: DataFrame, rfm: DataFrame,
                  start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
-                 activity: DataFrame | None = None) -> DataFrame:
+                 activity: DataFrame | None = None,
+                 plan: ranges.RequestPlan | None = None) -> DataFrame:
     """The report's figures per request as rows (section, position, item, value, pct)."""
     activity = ranges.request_activity(ev) if activity is None else activity
-    kpis = ranges.dashboard_kpis(ev, windows, start, end, activity)
+    kpis = ranges.dashboard_kpis(ev, windows, start, end, activity, plan)
     kpi_items = ["total_users", "total_pv", "total_buy", "conversion", "retention"]
     kpi_rows = kpis.select("request_id", F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(item).alias("item"),
@@ -73,7 +75,7 @@ def report_table(ev: DataFrame, windows: DataFrame, rfm: DataFrame,
         for i, item in enumerate(kpi_items)])).alias("r")).select(
         "request_id", F.lit("kpi").alias("section"), "r.*")
 
-    funnel = ranges.funnel_by_window(ev, windows, start, end, activity=activity)
+    funnel = ranges.funnel_by_window(ev, windows, start, end, activity=activity, plan=plan)
     funnel_rows = funnel.select("request_id", F.lit("funnel").alias("section"),
                                 F.col("step_no").alias("position"), F.col("step").alias("item"),
                                 F.col("users").cast("double").alias("value"),
@@ -87,7 +89,7 @@ def report_table(ev: DataFrame, windows: DataFrame, rfm: DataFrame,
     seg_rows = _attach_constant(windows.select("request_id"), seg).select(
         "request_id", F.lit("segment").alias("section"), "position", "item", "value", "pct")
 
-    top3 = ranges.top_categories_by_window(ev, windows, 3, start, end, activity)
+    top3 = ranges.top_categories_by_window(ev, windows, 3, start, end, activity, plan)
     top_rows = top3.select("request_id", F.lit("top_category").alias("section"), "position",
                            F.col("category_id").cast("string").alias("item"),
                            F.col("purchases").cast("double").alias("value"),

@@ -19,14 +19,14 @@ from cartwheel.session import new_run_dir
 from cartwheel.sources.tables import report_windows, stored_user_summary
 
 
-def _requests_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    windows = report_windows(spark, data_dir)
-    span = ranges.requested_span(windows, WINDOW_START, WINDOW_END)
-    if span is None:
+def _requests_and_events(spark: SparkSession, data_dir: str
+                         ) -> tuple[ranges.RequestPlan, DataFrame]:
+    plan = ranges.RequestPlan(report_windows(spark, data_dir), WINDOW_START, WINDOW_END)
+    if plan.span is None:
         ev = cleaned_log(spark, data_dir).limit(0)
     else:
-        ev = cleaned_log(spark, data_dir, span[0], span[1])
-    return windows, ev
+        ev = cleaned_log(spark, data_dir, plan.span[0], plan.span[1])
+    return plan, ev
 
 
 def request_activity_table(spark: SparkSession, ev: DataFrame) -> DataFrame:
@@ -42,9 +42,10 @@ def request_activity_table(spark: SparkSession, ev: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    windows, ev = _requests_and_events(spark, data_dir)
-    return windows, ev, request_activity_table(spark, ev)
+def _inputs(spark: SparkSession, data_dir: str
+            ) -> tuple[DataFrame, DataFrame, DataFrame, ranges.RequestPlan]:
+    plan, ev = _requests_and_events(spark, data_dir)
+    return plan.windows, ev, request_activity_table(spark, ev), plan
 
 
 def _literal_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,44 +54,44 @@ def _literal_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, views, purchases, conversion and retention per request."""
-    windows, ev, activity = _inputs(spark, data_dir)
-    return ranges.dashboard_kpis(ev, windows, activity=activity)
+    windows, ev, activity, plan = _inputs(spark, data_dir)
+    return ranges.dashboard_kpis(ev, windows, activity=activity, plan=plan)
 
 
 def funnel_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-step funnel and rates per request."""
-    windows, ev, activity = _inputs(spark, data_dir)
-    return ranges.funnel_by_window(ev, windows, activity=activity)
+    windows, ev, activity, plan = _inputs(spark, data_dir)
+    return ranges.funnel_by_window(ev, windows, activity=activity, plan=plan)
 
 
 def top_categories_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling categories per request."""
-    windows, ev, activity = _inputs(spark, data_dir)
-    return ranges.top_categories_by_window(ev, windows, 3, activity=activity)
+    windows, ev, activity, plan = _inputs(spark, data_dir)
+    return ranges.top_categories_by_window(ev, windows, 3, activity=activity, plan=plan)
 
 
 def retention_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day retention within each request's range."""
-    windows, ev, activity = _inputs(spark, data_dir)
-    return ranges.retention_by_window(ev, windows, activity=activity)
+    windows, ev, activity, plan = _inputs(spark, data_dir)
+    return ranges.retention_by_window(ev, windows, activity=activity, plan=plan)
 
 
 def peak_hours_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest view and purchase hour per request."""
-    windows, ev, activity = _inputs(spark, data_dir)
-    return ranges.peak_hours_by_window(ev, windows, activity=activity)
+    windows, ev, activity, plan = _inputs(spark, data_dir)
+    return ranges.peak_hours_by_window(ev, windows, activity=activity, plan=plan)
 
 
 def insight_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact handed to the insight writer, one row per request."""
-    windows, ev, activity = _inputs(spark, data_dir)
-    return reports.insight_brief(ev, windows, _literal_rfm(spark, data_dir), activity=activity)
+    windows, ev, activity, plan = _inputs(spark, data_dir)
+    return reports.insight_brief(ev, windows, _literal_rfm(spark, data_dir), activity=activity, plan=plan)
 
 
 def report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's figures per request as one long table of sections."""
-    windows, ev, activity = _inputs(spark, data_dir)
-    return reports.report_table(ev, windows, _literal_rfm(spark, data_dir), activity=activity)
+    windows, ev, activity, plan = _inputs(spark, data_dir)
+    return reports.report_table(ev, windows, _literal_rfm(spark, data_dir), activity=activity, plan=plan)
 
 
 def insight_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,14 @@ def test_rfm_scoring_does_not_sort_users_globally(spark, data_dir):
 
 
 def test_requests_read_only_requested_dates(spark, data_dir):
-    windows, ev = dashboard._requests_and_events(spark, data_dir)
+    plan, ev = dashboard._requests_and_events(spark, data_dir)
     plan = _plan(ranges.request_activity(ev))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in plan
     # The activity table comes from one scan of the events.
     assert plan.count("FileScan parquet") == 1
+
+
+def test_request_dates_are_broadcast_to_the_date_joins(spark, data_dir):
+    plan = _plan(dashboard.dashboard_kpis(spark, data_dir))
+    assert "BroadcastHashJoin [date" in plan or "BroadcastHashJoin [date#" in plan
+    assert "SortMergeJoin [date" not in plan
