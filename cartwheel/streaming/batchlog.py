@@ -36,8 +36,9 @@ class BatchLog:
         writer.parquet(path)
         return path
 
-    def committed(self) -> list[str]:
-        """The newest committed version folder of every batch, in batch order."""
+    def committed(self, after: int | None = None) -> list[str]:
+        """The newest committed version folder of every batch (only batches with a
+        larger id than ``after``, if given), in batch order."""
         p = self._Path(self.root)
         fs = p.getFileSystem(self._conf)
         if not fs.exists(p):
@@ -45,6 +46,8 @@ class BatchLog:
         out = []
         batches = [s.getPath() for s in fs.listStatus(p)
                    if s.isDirectory() and s.getPath().getName().startswith("batch=")]
+        if after is not None:
+            batches = [b for b in batches if int(b.getName().split("=", 1)[1]) > after]
         for batch in sorted(batches, key=lambda b: b.getName()):
             versions = sorted(
                 s.getPath().toString() for s in fs.listStatus(batch)
@@ -54,9 +57,9 @@ class BatchLog:
                 out.append(versions[-1])
         return out
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """All committed batches as one table (empty with ``schema`` if none)."""
-        paths = self.committed()
+    def read(self, schema: T.StructType, after: int | None = None) -> DataFrame:
+        """All committed batches (after ``after``) as one table, empty if none."""
+        paths = self.committed(after)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

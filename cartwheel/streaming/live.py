@@ -8,7 +8,8 @@ watermark, because every figure here covers the whole log.
 
 * ``start_user_summary``: per-user counts (a streaming ``groupBy(user_id)`` in
   update mode).  After each batch the changed users' current rows are appended
-  to a batch log; the live summary is the newest row per user.
+  to a batch log; the live summary is the newest row per user, and
+  ``compact_user_summary`` folds the log into a base version from time to time.
 * ``start_funnel_users``: each (user, step) pair passes a streaming
   ``dropDuplicates`` once, so counting passed pairs gives exact distinct users.
 * ``start_kpi_totals``: two queries, event counts and first-seen users, whose
@@ -34,6 +35,7 @@ from cartwheel.functions.labels import is_known
 from cartwheel.operators.cleaning import clean_events
 from cartwheel.operators.summary import SUMMARY_COLUMNS, user_summary
 from cartwheel.sources.tables import RAW_SCHEMA, SUMMARY_SCHEMA
+from cartwheel.sources.store import TableStore
 from cartwheel.streaming.batchlog import BatchLog
 
 log = logging.getLogger("cartwheel.streaming")
@@ -102,15 +104,41 @@ def start_user_summary(spark: SparkSession, source: str, out_root: str, checkpoi
             .foreachBatch(upsert).start())
 
 
-def live_user_summary(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current summary: each user's row from the latest batch that changed it."""
-    changes = BatchLog(spark, os.path.join(out_root, "user_summary_changes"))
-    rows = changes.read(SUMMARY_LOG_SCHEMA)
+def _latest_per_user(rows: DataFrame) -> DataFrame:
+    """Each user's row from the highest batch id among ``rows``."""
     latest = rows.groupBy("user_id").agg(
-        F.max_by(F.struct(*SUMMARY_COLUMNS[1:]), F.col("batch_id")).alias("r"))
+        F.max_by(F.struct(*SUMMARY_COLUMNS[1:], "batch_id"), F.col("batch_id")).alias("r"))
     return latest.select("user_id", "r.*")
 
 
+def _summary_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """The compacted base (if any) plus every change batch newer than it."""
+    store = TableStore(spark, os.path.join(out_root, "user_summary_base"))
+    base_path = store.current("summary")
+    changes = BatchLog(spark, os.path.join(out_root, "user_summary_changes"))
+    if base_path is None:
+        return changes.read(SUMMARY_LOG_SCHEMA)
+    base = spark.read.schema(SUMMARY_LOG_SCHEMA).parquet(base_path)
+    upto = base.agg(F.max("batch_id")).first()[0]
+    return base.unionByName(changes.read(SUMMARY_LOG_SCHEMA, after=upto))
+
+
+def live_user_summary(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current summary: each user's row from the latest batch that changed it."""
+    return _latest_per_user(_summary_rows(spark, out_root)).select(*SUMMARY_COLUMNS)
+
+
+def compact_user_summary(spark: SparkSession, out_root: str) -> str | None:
+    """Write the current summary as a new base version, so later reads merge only
+    the batches after it instead of the whole change log.  Safe to run while the
+    stream runs: batches committed meanwhile have larger ids and stay visible."""
+    rows = _summary_rows(spark, out_root)
+    if rows.isEmpty():
+        return None
+    store = TableStore(spark, os.path.join(out_root, "user_summary_base"))
+    return store.write("summary", _latest_per_user(rows))
+
+
 # -- funnel -------------------------------------------------------------------
 
 FUNNEL_SCHEMA = T.StructType([
