@@ -40,11 +40,15 @@ def filter_required_ids(df: DataFrame) -> DataFrame:
     return df.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
 
 
+def _time_columns(tz: str) -> dict:
+    time = epoch_to_time(F.col("timestamp"), tz)
+    date, hour = date_and_hour(time)
+    return {"time": time, "date": date, "hour": hour}
+
+
 def add_time_columns(df: DataFrame, tz: str = "UTC") -> DataFrame:
     """Add ``time`` (wall clock, no zone), ``date`` and ``hour`` from ``timestamp``."""
-    time = epoch_to_time(F.col("timestamp"), tz)
-    date, hour = date_and_hour(F.col("time"))
-    return df.withColumn("time", time).withColumn("date", date).withColumn("hour", hour)
+    return df.withColumns(_time_columns(tz))
 
 
 def label_behavior(df: DataFrame) -> DataFrame:
@@ -56,7 +60,8 @@ def clean_events(raw: DataFrame, start: _dt.date = WINDOW_START, end: _dt.date =
                  tz: str = "UTC") -> DataFrame:
     """Cleaned events: window and id filters, derived time columns and labels."""
     kept = filter_required_ids(filter_time_window(raw.select(*RAW_COLUMNS), start, end, tz))
-    return label_behavior(add_time_columns(kept, tz)).select(*EVENT_COLUMNS)
+    derived = {**_time_columns(tz), "behavior_name": label_for(F.col("behavior_type"))}
+    return kept.select(*RAW_COLUMNS, *[expr.alias(name) for name, expr in derived.items()])
 
 
 def filter_dates(ev: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:

@@ -142,9 +142,9 @@ def _with_neighbours(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``_prev`` (previous active date) and ``_next_day`` (active the next day)
     to rows with one row per (keys, date)."""
     w = Window.partitionBy(*keys).orderBy("date")
-    return (rows
-            .withColumn("_prev", F.lag("date").over(w))
-            .withColumn("_next_day", F.lead("date").over(w) == F.date_add(F.col("date"), 1)))
+    return rows.withColumns({
+        "_prev": F.lag("date").over(w),
+        "_next_day": F.lead("date").over(w) == F.date_add(F.col("date"), 1)})
 
 
 def _firsts_in_range(rows: DataFrame, dates: DataFrame) -> DataFrame:

@@ -27,10 +27,9 @@ RFM_COLUMNS = SUMMARY_COLUMNS + ["R", "F", "M", "R_score", "F_score", "M_score",
 
 def rfm_values(summary: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
     """Add R (recency days), F and M (purchase count, null as 0)."""
-    return (summary
-            .withColumn("R", rfmx.recency_days(F.col("last_buy_time"), as_of))
-            .withColumn("F", rfmx.frequency(F.col("buy_count")))
-            .withColumn("M", F.col("F")))
+    frequency = rfmx.frequency(F.col("buy_count"))
+    return summary.withColumns({"R": rfmx.recency_days(F.col("last_buy_time"), as_of),
+                                "F": frequency, "M": frequency})
 
 
 def with_buckets(values: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -44,10 +43,10 @@ def with_buckets(values: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 def score_and_segment(bucketed: DataFrame, mode: str) -> DataFrame:
     """Add scores, the RFM code, the segment code and its label for ``mode``."""
     r, f, m = rfmx.scores(F.col("_rb"), F.col("_fb"), mode)
-    out = bucketed.withColumn("R_score", r).withColumn("F_score", f).withColumn("M_score", m)
-    out = out.withColumn("RFM_score", rfmx.rfm_code("R_score", "F_score", "M_score"))
-    seg = rfmx.segment("R_score", "F_score", "M_score", mode, frequency_value="F")
-    return out.withColumn("segment", seg).withColumn("user_segment", segment_label(F.col("segment")))
+    seg = rfmx.segment(r, f, m, mode, frequency_value="F")
+    return bucketed.withColumns({
+        "R_score": r, "F_score": f, "M_score": m, "RFM_score": rfmx.rfm_code(r, f, m),
+        "segment": seg, "user_segment": segment_label(seg)})
 
 
 def user_rfm(summary: DataFrame, as_of: _dt.date = AS_OF, mode: str = "literal") -> DataFrame:
@@ -156,11 +155,10 @@ def daily_rfm_snapshots(ev: DataFrame, start: _dt.date, end: _dt.date,
         F.count_if(F.col("behavior_type") == "buy").alias("_buys"))
     by_user = Window.partitionBy("user_id").orderBy("date")
     running = by_user.rowsBetween(Window.unboundedPreceding, 0)
-    state = (daily
-             .withColumn("F", F.sum("_buys").over(running))
-             .withColumn("_last_buy", F.max(F.when(F.col("_buys") > 0, F.col("date"))).over(running))
-             .withColumn("_until", F.coalesce(F.date_sub(F.lead("date").over(by_user), 1),
-                                              F.lit(end))))
+    state = daily.withColumns({
+        "F": F.sum("_buys").over(running),
+        "_last_buy": F.max(F.when(F.col("_buys") > 0, F.col("date"))).over(running),
+        "_until": F.coalesce(F.date_sub(F.lead("date").over(by_user), 1), F.lit(end))})
     first_day = F.greatest(F.col("date"), F.lit(start))
     last_day = F.least(F.col("_until"), F.lit(end))
     covered = (state.where(first_day <= last_day)

@@ -57,9 +57,9 @@ def summary_drift(stored: DataFrame, new: DataFrame) -> DataFrame:
     ``changed``: a value column differs (null equal to null).
     """
     s = stored.select(*[F.col(c).alias(f"s_{c}") if c != "user_id" else F.col(c)
-                        for c in SUMMARY_COLUMNS]).withColumn("_in_s", F.lit(True))
+                        for c in SUMMARY_COLUMNS], F.lit(True).alias("_in_s"))
     n = new.select(*[F.col(c).alias(f"n_{c}") if c != "user_id" else F.col(c)
-                     for c in SUMMARY_COLUMNS]).withColumn("_in_n", F.lit(True))
+                     for c in SUMMARY_COLUMNS], F.lit(True).alias("_in_n"))
     both = s.join(n, "user_id", "full_outer")
     differs = None
     for c in SUMMARY_VALUES:
