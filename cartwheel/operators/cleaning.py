@@ -138,6 +138,13 @@ def duplicate_events(ev: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def preview_rows(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of any table in a fixed total order (by default all
+    columns, nulls first), e.g. a look at the raw log before cleaning."""
+    cols = order or df.columns
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
+
+
 def preview_events(ev: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` events by time, then the raw columns, numbered from 1.
 

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from cartwheel.config import AS_OF, SEGMENT_ACTIONS
 from cartwheel.functions import rfm as rfmx
 from cartwheel.functions.labels import segment_label
+from cartwheel.functions.time import coerce_timestamp
 from cartwheel.operators.ranking import bucket_edges, with_bucket, with_min_rank
 from cartwheel.operators.summary import SUMMARY_COLUMNS
 
@@ -26,9 +27,14 @@ RFM_COLUMNS = SUMMARY_COLUMNS + ["R", "F", "M", "R_score", "F_score", "M_score",
 
 
 def rfm_values(summary: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Add R (recency days), F and M (purchase count, null as 0)."""
+    """Add R (recency days), F and M (purchase count, null as 0).
+
+    The purchase time is parsed leniently, so a stored text value that is not a
+    time counts as no purchase instead of failing the job.
+    """
     frequency = rfmx.frequency(F.col("buy_count"))
-    return summary.withColumns({"R": rfmx.recency_days(F.col("last_buy_time"), as_of),
+    last_buy = coerce_timestamp(F.col("last_buy_time"))
+    return summary.withColumns({"R": rfmx.recency_days(last_buy, as_of),
                                 "F": frequency, "M": frequency})
 
 

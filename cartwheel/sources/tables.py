@@ -60,11 +60,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
-               schema: T.StructType | None = None) -> DataFrame:
-    """A stored table; with ``schema``, only its columns are read and no footer is
-    sampled to infer the schema."""
+               schema: T.StructType | None = None,
+               columns: list[str] | None = None) -> DataFrame:
+    """A stored table; with ``schema``, no footer is sampled to infer the schema,
+    and with ``columns`` only those columns are read from the files."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return df.select(*columns) if columns else df
 
 
 def behavior_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,3 +59,23 @@ def test_display_formats(spark):
                     percent_text("c", "d", 1).alias("share"),
                     percent_text(F.lit(0), F.lit(0)).alias("empty")).first()
     assert (row["n"], row["rate"], row["share"], row["empty"]) == ("1,234,567", "3.13%", "33.3%", "0.00%")
+
+
+def test_preview_rows_and_column_reads(spark, data_root):
+    from cartwheel.operators.cleaning import preview_rows
+    from cartwheel.sources.tables import read_table
+    folder = os.path.join(data_root, "sf0.001")
+    raw = read_table(spark, folder, "behavior_log", RAW_SCHEMA, ["user_id", "timestamp"])
+    assert raw.columns == ["user_id", "timestamp"]
+    first = preview_rows(raw, 5).collect()
+    ref = sorted(raw.collect(), key=lambda r: (r[0] is not None, r[0] or 0,
+                                                r[1] is not None, r[1] or 0))[:5]
+    assert first == ref
+
+
+def test_recency_treats_unparsable_text_as_no_purchase(spark):
+    from cartwheel.operators.rfm import rfm_values
+    df = spark.createDataFrame([(1, 2, "2017-12-01 10:00:00"), (2, 0, "not a time")],
+                               "user_id long, buy_count long, last_buy_time string")
+    got = {r["user_id"]: r["R"] for r in rfm_values(df, dt.date(2017, 12, 3)).collect()}
+    assert got == {1: 2, 2: 999}
