@@ -6,9 +6,9 @@ when their ranges repeat.
 
 Joining every event to every request covering its date would copy the event
 table once per overlapping request.  Instead the events are read once and
-reduced, in one grouping-sets aggregate, to per-date tables (rows per user and
-code, purchases per category, events per hour and code); only those meet the
-request dates, in an equi-join on ``date``.
+reduced, in one grouping-sets aggregate, to per-date tables (events per user and
+code, and per hour, code and category); only those meet the request dates, in
+an equi-join on ``date``.
 
 Distinct users per request need no per-request grouping of users: a user is
 counted in a request at the first date of the range on which they are active,
@@ -24,6 +24,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cartwheel.config import CODES, WINDOW_END, WINDOW_START
@@ -94,13 +95,18 @@ def requested_span(windows: DataFrame, start: _dt.date = WINDOW_START,
 
 
 # Grouping sets of the request activity table, one scan and one shuffle for all
-# per-request figures: per-user rows, per-category purchases, per-hour counts.
-_ACTIVITY_COLUMNS = ["date", "user_id", "behavior_type", "category_id", "hour"]
+# per-request figures: rows per user and code, and a detail set per hour, code
+# and category from which hourly counts and category purchases are sums.
+_ACTIVITY_COLUMNS = ["date", "user_id", "behavior_type", "hour", "category_id"]
 _ACTIVITY_SETS = {
     "user": ["date", "user_id", "behavior_type"],
-    "category": ["date", "category_id"],
-    "hour": ["date", "hour", "behavior_type"],
+    "detail": ["date", "hour", "behavior_type", "category_id"],
 }
+ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()), T.StructField("user_id", T.LongType()),
+    T.StructField("behavior_type", T.StringType()), T.StructField("hour", T.IntegerType()),
+    T.StructField("category_id", T.LongType()), T.StructField("n", T.LongType()),
+    T.StructField("_set", T.LongType())])
 
 
 def _set_id(name: str) -> int:
@@ -113,22 +119,18 @@ def _set_id(name: str) -> int:
 def request_activity(ev: DataFrame) -> DataFrame:
     """Events reduced once to everything the date-range figures need.
 
-    One ``GROUPING SETS`` aggregate over the events: rows per (date, user,
-    code), purchases per (date, category) and events per (date, hour, code).
-    The event table is read once; each set is pre-aggregated in the scan task,
-    so a hot user or category ships one row per task and set.
+    One ``GROUPING SETS`` aggregate over the events: events per (date, user,
+    code) and per (date, hour, code, category).  The event table is read once;
+    each set is pre-aggregated in the scan task, so a hot user or category
+    ships one row per task and set.
     """
-    code = F.col("behavior_type")
-    return (ev.groupingSets([_ACTIVITY_SETS[k] for k in ("user", "category", "hour")],
-                            *_ACTIVITY_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(code == "buy").alias("buys"),
-                 F.grouping_id().alias("_set")))
+    return (ev.groupingSets([_ACTIVITY_SETS[k] for k in ("user", "detail")], *_ACTIVITY_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().cast("long").alias("_set")))
 
 
 def activity_set(activity: DataFrame, name: str) -> DataFrame:
     """The rows of one grouping set, with only that set's columns."""
-    return activity.where(F.col("_set") == _set_id(name)).select(
-        *_ACTIVITY_SETS[name], "n", "buys")
+    return activity.where(F.col("_set") == _set_id(name)).select(*_ACTIVITY_SETS[name], "n")
 
 
 def _per_user(activity: DataFrame) -> DataFrame:
@@ -171,7 +173,7 @@ def users_and_retention(activity: DataFrame, dates: DataFrame) -> DataFrame:
 def event_totals(activity: DataFrame, dates: DataFrame) -> DataFrame:
     """Per valid request: views and purchases selected."""
     code = F.col("behavior_type")
-    per_date = (activity_set(activity, "hour").where(code.isin("pv", "buy"))
+    per_date = (activity_set(activity, "detail").where(code.isin("pv", "buy"))
                 .groupBy("date").agg(F.sum(F.when(code == "pv", F.col("n"))).alias("pv"),
                                      F.sum(F.when(code == "buy", F.col("n"))).alias("buy")))
     return (per_date.join(dates, "date", "inner").groupBy("request_id")
@@ -250,11 +252,11 @@ def top_categories_by_window(ev: DataFrame, windows: DataFrame, k: int = 3,
     """Per request: the ``k`` best-selling categories, numbered from 1."""
     dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
-    per_date = (activity_set(activity, "category")
-                .where(F.col("category_id").isNotNull() & (F.col("buys") > 0)))
+    per_date = (activity_set(activity, "detail")
+                .where((F.col("behavior_type") == "buy") & F.col("category_id").isNotNull()))
     per_request = (per_date.join(dates, "date", "inner")
                    .groupBy("request_id", "category_id")
-                   .agg(F.sum("buys").cast("bigint").alias("purchases")))
+                   .agg(F.sum("n").cast("bigint").alias("purchases")))
     return top_categories_per(per_request, ["request_id"], k).select(
         "request_id", "position", "category_id", "purchases")
 
@@ -266,7 +268,7 @@ def peak_hours_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ..
     """Per request and code: busiest hour of day (earliest on ties) and its count."""
     dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
-    per_date = activity_set(activity, "hour").where(F.col("behavior_type").isin(*codes))
+    per_date = activity_set(activity, "detail").where(F.col("behavior_type").isin(*codes))
     per_request = (per_date.join(dates, "date", "inner")
                    .groupBy("request_id", "behavior_type", "hour")
                    .agg(F.sum("n").cast("bigint").alias("n")))

@@ -39,7 +39,7 @@ def request_activity_table(spark: SparkSession, ev: DataFrame) -> DataFrame:
     """
     path = new_run_dir(spark, "request-activity")
     ranges.request_activity(ev).write.partitionBy("_set").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(ranges.ACTIVITY_SCHEMA).parquet(path)
 
 
 def _inputs(spark: SparkSession, data_dir: str
