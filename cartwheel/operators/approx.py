@@ -1,14 +1,12 @@
 """Approximate figures for very large logs.
 
-Distinct users are estimated with HyperLogLog++ sketches
-(``approx_count_distinct``): each task builds a fixed-size sketch and sketches
-merge by register-wise maximum, so no user id is shuffled and the estimate does
-not depend on how the input is split.  The default relative standard
-deviation of 1% gives 2^14 registers: below about 40,000 distinct values the
-sketch's linear-counting range is nearly exact, and above it a 2% error bound
-is about 2.5 standard deviations away.  A smaller ``rsd`` tightens the bound,
-but Spark's aggregation buffer grows with the register count and costs several
-microseconds per row at 2^16 registers, so 1% is the better trade at scale.
+Distinct users are estimated with Theta sketches (``theta_sketch_agg``): each
+task keeps the smallest hashes of the ids it sees, and sketches merge by
+keeping the smallest hashes below a common threshold.  No user id is shuffled,
+and because that merge does not depend on order, the estimate does not depend
+on how the input is split into partitions.  With 2^16 nominal entries the
+sketch is exact up to 65,536 distinct users, and beyond that its relative
+standard error is about 0.4%, so a 2% error bound is five standard errors away.
 
 Per-category purchase counts are exact: a ``groupBy`` with map-side partial
 aggregation already ships at most one row per category per task, which is
@@ -28,20 +26,26 @@ from cartwheel.operators.categories import top_categories
 from cartwheel.operators.funnel import step_rate
 from cartwheel.operators.hourly import conversion
 
-DEFAULT_RSD = 0.01
+# log2 of the Theta sketches' nominal entries.
+DEFAULT_LG_ENTRIES = 16
 
 
-def approx_kpi_totals(ev: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_entries: int = DEFAULT_LG_ENTRIES):
+    """Estimated distinct non-null values of ``col`` (a Theta sketch estimate)."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_entries)).cast("bigint")
+
+
+def approx_kpi_totals(ev: DataFrame, lg_entries: int = DEFAULT_LG_ENTRIES) -> DataFrame:
     """One row: estimated distinct users, exact views, purchases and conversion."""
     code = F.col("behavior_type")
-    totals = ev.agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("total_users"),
+    totals = ev.agg(approx_distinct("user_id", lg_entries).alias("total_users"),
                     F.count_if(code == "pv").alias("total_pv"),
                     F.count_if(code == "buy").alias("total_buy"))
     return totals.withColumn("conversion", conversion("total_buy", "total_pv"))
 
 
 def approx_funnel_users(ev: DataFrame, codes: tuple[str, ...] = CODES,
-                        rsd: float = DEFAULT_RSD) -> DataFrame:
+                        lg_entries: int = DEFAULT_LG_ENTRIES) -> DataFrame:
     """Four step rows with estimated distinct users and rates between estimates.
 
     One sketch per code group (each row updates one sketch), then a pivot of
@@ -49,7 +53,7 @@ def approx_funnel_users(ev: DataFrame, codes: tuple[str, ...] = CODES,
     """
     code = F.col("behavior_type")
     per_code = (ev.where(is_known(code, codes)).groupBy("behavior_type")
-                .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("u")))
+                .agg(approx_distinct("user_id", lg_entries).alias("u")))
     wide = per_code.agg(*[F.coalesce(F.max(F.when(code == c, F.col("u"))), F.lit(0))
                           .cast("bigint").alias(c) for c in codes])
     steps = []
@@ -61,10 +65,9 @@ def approx_funnel_users(ev: DataFrame, codes: tuple[str, ...] = CODES,
             .select(F.col("s.step_no").cast("int").alias("step_no"), "s.step", "s.users", "s.rate"))
 
 
-def approx_daily_users(ev: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_daily_users(ev: DataFrame, lg_entries: int = DEFAULT_LG_ENTRIES) -> DataFrame:
     """Estimated distinct active users per date."""
-    return ev.groupBy("date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"))
+    return ev.groupBy("date").agg(approx_distinct("user_id", lg_entries).alias("users"))
 
 
 def approx_top_categories(ev: DataFrame, k: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.operators import approx, categories, funnel, kpis
 from cartwheel.plans.common import cleaned_log
@@ -47,3 +48,16 @@ def test_top_categories_bound(ev):
     exact = categories.top_categories(ev, 5).collect()
     est = approx.approx_top_categories(ev, 5).collect()
     assert [r["category_id"] for r in est] == [r["category_id"] for r in exact]
+
+
+def test_estimate_is_exact_below_the_sketch_size(ev):
+    exact = kpis.kpi_totals(ev).first()["total_users"]
+    assert approx.approx_kpi_totals(ev).first()["total_users"] == exact
+
+
+def test_estimate_stays_within_bound_above_the_sketch_size(spark):
+    df = spark.range(0, 300_000).select(F.col("id").alias("user_id"))
+    est = df.agg(approx.approx_distinct("user_id").alias("n")).first()["n"]
+    assert abs(est - 300_000) <= 0.02 * 300_000
+    again = df.repartition(7).agg(approx.approx_distinct("user_id").alias("n")).first()["n"]
+    assert again == est
