@@ -23,6 +23,39 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def first_csv_rows(spark: SparkSession, path: str, n: int = 1_000_000) -> DataFrame:
+    """The first ``n`` rows of headerless CSV log files in file order, before cleaning.
+
+    File order is the file path, then the position in the file.  Each input
+    split (a byte range of one file) is read front to back by one task, so
+    ``monotonically_increasing_id`` follows line order within a split.  Rows
+    are counted per split, whole splits before the cut are kept, and rows are
+    numbered only within the one split that the cut divides (at most one
+    split's worth of rows), never across the whole input.
+    """
+    if n <= 0:
+        return scan_csv(spark, path).limit(0)
+    rows = scan_csv(spark, path).select(
+        "*", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"))
+    per_split = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    running = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (per_split
+           .withColumn("_before", F.coalesce(F.sum("_rows").over(running), F.lit(0)))
+           .where(F.col("_before") < n)
+           .select("_file", "_block", "_rows",
+                   F.least(F.col("_rows"), F.lit(n) - F.col("_before")).alias("_take")))
+    tagged = rows.join(cut, ["_file", "_block"], "inner")
+    whole = tagged.where(F.col("_take") == F.col("_rows"))
+    within = Window.partitionBy("_file", "_block").orderBy("_seq")
+    split = (tagged.where(F.col("_take") < F.col("_rows"))
+             .withColumn("_pos", F.row_number().over(within))
+             .where(F.col("_pos") <= F.col("_take")))
+    cols = [f.name for f in RAW_SCHEMA.fields]
+    return whole.select(*cols).unionByName(split.select(*cols))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Delivered lines with their stripped text, fields and line-level status.
 

@@ -79,3 +79,36 @@ def test_recency_treats_unparsable_text_as_no_purchase(spark):
                                "user_id long, buy_count long, last_buy_time string")
     got = {r["user_id"]: r["R"] for r in rfm_values(df, dt.date(2017, 12, 3)).collect()}
     assert got == {1: 2, 2: 999}
+
+
+def test_first_csv_rows_follow_file_order(spark):
+    from cartwheel.sources.logs import first_csv_rows
+    folder = new_run_dir(spark, "csv-first-test").removeprefix("file:")
+    os.makedirs(folder)
+    # Three invented files; rows carry their file and line in item_id.
+    for f in (2, 1, 3):
+        with open(os.path.join(folder, f"part-{f}.csv"), "w", encoding="utf-8") as fh:
+            for line in range(1, 8):
+                fh.write(f"{f},{f * 100 + line},1,pv,1511568000\n")
+    for n in (0, 1, 7, 9, 21, 30):
+        got = sorted(r["item_id"] for r in first_csv_rows(spark, folder, n).collect())
+        ref = sorted([f * 100 + line for f in (1, 2, 3) for line in range(1, 8)])[:n]
+        assert got == ref, n
+
+
+def test_first_csv_rows_with_many_splits_per_file(spark):
+    from cartwheel.sources.logs import first_csv_rows
+    folder = new_run_dir(spark, "csv-split-test").removeprefix("file:")
+    os.makedirs(folder)
+    # One invented file of 60 lines, read in splits of about 100 bytes.
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        for line in range(1, 61):
+            fh.write(f"1,{line},1,pv,1511568000\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        for n in (5, 13, 37, 60):
+            got = sorted(r["item_id"] for r in first_csv_rows(spark, folder, n).collect())
+            assert got == list(range(1, n + 1)), n
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
