@@ -147,15 +147,14 @@ def rfm_mode_crosstab(summary: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
         F.count(F.lit(1)).alias("users"))
 
 
-def daily_rfm_snapshots(ev: DataFrame, start: _dt.date, end: _dt.date,
-                        mode: str = "literal") -> DataFrame:
-    """Segment sizes recomputed for each day ``start..end`` as if the log ended then.
+def daily_rfm_values(ev: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """R, F and M per user and as-of day ``start..end``, as if the log ended that day.
 
     Per user and active date: purchases that day.  A running sum per user
     (at most one row per day of the window, so bounded even for a crawler)
     gives the state after each active date; the state holds until the user's
     next active date, so each state row expands to the as-of days it covers.
-    Users are then scored per as-of day, with per-day quintile edges.
+    Users appear from their first active day on.
     """
     daily = ev.groupBy("user_id", "date").agg(
         F.count_if(F.col("behavior_type") == "buy").alias("_buys"))
@@ -169,9 +168,25 @@ def daily_rfm_snapshots(ev: DataFrame, start: _dt.date, end: _dt.date,
     last_day = F.least(F.col("_until"), F.lit(end))
     covered = (state.where(first_day <= last_day)
                .withColumn("as_of", F.explode(F.sequence(first_day, last_day))))
-    values = covered.select(
+    f = F.col("F").cast("bigint")
+    return covered.select(
         "user_id", "as_of",
         F.coalesce(F.datediff(F.col("as_of"), F.col("_last_buy")), F.lit(999)).cast("int").alias("R"),
-        F.col("F").cast("bigint").alias("F")).withColumn("M", F.col("F"))
+        f.alias("F"), f.alias("M"))
+
+
+def segment_sizes_by_day(values: DataFrame, mode: str = "literal") -> DataFrame:
+    """Users per (as_of, segment), scoring each as-of day with its own quintile edges."""
     scored = score_and_segment(with_buckets(values, keys=("as_of",)), mode)
     return scored.groupBy("as_of", "segment").agg(F.count(F.lit(1)).alias("users"))
+
+
+def daily_rfm_snapshots(ev: DataFrame, start: _dt.date, end: _dt.date,
+                        mode: str = "literal") -> DataFrame:
+    """Segment sizes recomputed for each day ``start..end`` as if the log ended then.
+
+    The per-day values feed the scoring and both rank histograms; a job that
+    runs on a large log should write them once (``cartwheel.plans.segments``
+    does) so the log is read once.
+    """
+    return segment_sizes_by_day(daily_rfm_values(ev, start, end), mode)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.config import WINDOW_END, WINDOW_START
 from cartwheel.operators.cleaning import clean_events
-from cartwheel.session import work_root
+from cartwheel.session import new_run_dir, work_root
 from cartwheel.sources.store import TableStore
 from cartwheel.sources.tables import behavior_log
 
@@ -28,6 +28,18 @@ def cleaned_log(spark: SparkSession, data_dir: str, start: _dt.date = WINDOW_STA
     return clean_events(behavior_log(spark, data_dir), start, end, tz)
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate that later steps read more than once, and read it back.
+
+    Reading the written table instead of recomputing it means the event log is
+    scanned once, and a lost executor recomputes from the written table.  The
+    folder is new for every run, under the session's shared work folder.
+    """
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def report(name: str, **figures) -> None:
     """Log a job's figures on one line."""
     log.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in figures.items()))

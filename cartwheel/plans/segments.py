@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.config import AS_OF, SEGMENT_ACTIONS, WINDOW_END, WINDOW_START
 from cartwheel.operators import rfm, summary
 from cartwheel.plans.behavior import write_events
-from cartwheel.plans.common import cleaned_log, default_store, report
+from cartwheel.plans.common import cleaned_log, default_store, materialize, report
 from cartwheel.sources.tables import SUMMARY_SCHEMA, stored_user_summary
 
 
@@ -104,8 +104,13 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Literal segment sizes for each day of the window, as if the log ended then."""
-    return rfm.daily_rfm_snapshots(cleaned_log(spark, data_dir), WINDOW_START, WINDOW_END)
+    """Literal segment sizes for each day of the window, as if the log ended then.
+
+    The per-user, per-day values are written once and read by the scoring and
+    both rank histograms, so the log is scanned once.
+    """
+    values = rfm.daily_rfm_values(cleaned_log(spark, data_dir), WINDOW_START, WINDOW_END)
+    return rfm.segment_sizes_by_day(materialize(spark, values, "daily-rfm-values"), "literal")
 
 
 def refresh_summary(spark: SparkSession, ev: DataFrame, stored: DataFrame | None,
