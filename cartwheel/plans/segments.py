@@ -93,8 +93,13 @@ def rfm_mode_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored users that each firing action should reach, by corrected segment."""
-    return rfm.campaign_targets(rfm.user_rfm(_stored(spark, data_dir), AS_OF, "corrected"))
+    """Stored users that each firing action should reach, by corrected segment.
+
+    The scored users feed both the segment sizes and the target list, so they
+    are written once and read twice instead of being scored twice.
+    """
+    scored = rfm.user_rfm(_stored(spark, data_dir), AS_OF, "corrected")
+    return rfm.campaign_targets(materialize(spark, scored, "campaign-scores"))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,9 @@ def first_csv_rows(spark: SparkSession, path: str, n: int = 1_000_000) -> DataFr
 
     File order is the file path, then the position in the file.  Each input
     split (a byte range of one file) is read front to back by one task, so
-    ``monotonically_increasing_id`` follows line order within a split.  Rows
-    are counted per split, whole splits before the cut are kept, and rows are
-    numbered only within the one split that the cut divides (at most one
-    split's worth of rows), never across the whole input.
+    ``monotonically_increasing_id`` follows line order within a split.  Rows are
+    counted per split, and only the rows of splits before the cut (at most
+    ``n`` plus one split) are numbered within their split, never the whole input.
     """
     if n <= 0:
         return scan_csv(spark, path).limit(0)
@@ -46,14 +45,11 @@ def first_csv_rows(spark: SparkSession, path: str, n: int = 1_000_000) -> DataFr
            .where(F.col("_before") < n)
            .select("_file", "_block", "_rows",
                    F.least(F.col("_rows"), F.lit(n) - F.col("_before")).alias("_take")))
-    tagged = rows.join(cut, ["_file", "_block"], "inner")
-    whole = tagged.where(F.col("_take") == F.col("_rows"))
     within = Window.partitionBy("_file", "_block").orderBy("_seq")
-    split = (tagged.where(F.col("_take") < F.col("_rows"))
-             .withColumn("_pos", F.row_number().over(within))
-             .where(F.col("_pos") <= F.col("_take")))
-    cols = [f.name for f in RAW_SCHEMA.fields]
-    return whole.select(*cols).unionByName(split.select(*cols))
+    kept = (rows.join(cut.drop("_rows"), ["_file", "_block"], "inner")
+            .withColumn("_pos", F.row_number().over(within))
+            .where(F.col("_pos") <= F.col("_take")))
+    return kept.select(*[f.name for f in RAW_SCHEMA.fields])
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -94,10 +90,10 @@ def first_lines(lines: DataFrame, n: int = 1_000_000) -> DataFrame:
     """The first ``n`` lines in file order (file_name, then line_no), all kept.
 
     A global sort-and-limit would funnel every task's top ``n`` rows into one
-    task.  Instead count lines per file, find on the per-file totals (one row
-    per file) how many lines of each file fall inside the first ``n``, keep
-    whole files below the cut, and number lines only within the one file that
-    the cut splits.
+    task.  Instead count lines per file (one row per file), find how many lines
+    of each file fall inside the first ``n`` with a running sum over those
+    counts, and keep the files before the cut.  Only those lines, at most ``n``
+    plus one file, are then numbered within their file.
     """
     if n <= 0:
         return lines.limit(0)
@@ -106,12 +102,8 @@ def first_lines(lines: DataFrame, n: int = 1_000_000) -> DataFrame:
     cut = (per_file
            .withColumn("_before", F.coalesce(F.sum("_lines").over(running), F.lit(0)))
            .where(F.col("_before") < n)
-           .select("file_name", "_lines",
-                   F.least(F.col("_lines"), F.lit(n) - F.col("_before")).alias("_take")))
-    tagged = lines.join(cut, "file_name", "inner")
-    whole = tagged.where(F.col("_take") == F.col("_lines"))
+           .select("file_name", F.least(F.col("_lines"), F.lit(n) - F.col("_before")).alias("_take")))
     within = Window.partitionBy("file_name").orderBy("line_no")
-    split_file = (tagged.where(F.col("_take") < F.col("_lines"))
-                  .withColumn("_pos", F.row_number().over(within))
-                  .where(F.col("_pos") <= F.col("_take")).drop("_pos"))
-    return whole.unionByName(split_file).drop("_lines", "_take")
+    return (lines.join(cut, "file_name", "inner")
+            .withColumn("_pos", F.row_number().over(within))
+            .where(F.col("_pos") <= F.col("_take")).drop("_pos", "_take"))
