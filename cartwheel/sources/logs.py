@@ -86,24 +86,33 @@ def parse_lines_with_status(lines: DataFrame) -> DataFrame:
         *parsed_fields(F.col("_text"), F.col("_fields"), F.col("_status")))
 
 
-def first_lines(lines: DataFrame, n: int = 1_000_000) -> DataFrame:
+# Line numbers are grouped into blocks of this many for the first-lines cut, so
+# the rows that need ordering never exceed one block, however large a file is.
+LINE_BLOCK = 1_000_000
+
+
+def first_lines(lines: DataFrame, n: int = 1_000_000, block: int = LINE_BLOCK) -> DataFrame:
     """The first ``n`` lines in file order (file_name, then line_no), all kept.
 
     A global sort-and-limit would funnel every task's top ``n`` rows into one
-    task.  Instead count lines per file (one row per file), find how many lines
-    of each file fall inside the first ``n`` with a running sum over those
-    counts, and keep the files before the cut.  Only those lines, at most ``n``
-    plus one file, are then numbered within their file.
+    task.  Instead count lines per file and block of ``block`` line numbers (a
+    small table), find with a running sum over those counts how many lines of
+    each block fall inside the first ``n``, and keep the blocks before the cut.
+    Only those lines are numbered, within their block; since a file's line
+    numbers are unique, no block holds more than ``block`` lines, even when one
+    file holds a large share of all lines.
     """
     if n <= 0:
         return lines.limit(0)
-    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
-    running = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (per_file
+    blocked = lines.withColumn("_block", F.floor(F.col("line_no") / F.lit(block)))
+    per_block = blocked.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    running = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (per_block
            .withColumn("_before", F.coalesce(F.sum("_lines").over(running), F.lit(0)))
            .where(F.col("_before") < n)
-           .select("file_name", F.least(F.col("_lines"), F.lit(n) - F.col("_before")).alias("_take")))
-    within = Window.partitionBy("file_name").orderBy("line_no")
-    return (lines.join(cut, "file_name", "inner")
+           .select("file_name", "_block",
+                   F.least(F.col("_lines"), F.lit(n) - F.col("_before")).alias("_take")))
+    within = Window.partitionBy("file_name", "_block").orderBy("line_no")
+    return (blocked.join(cut, ["file_name", "_block"], "inner")
             .withColumn("_pos", F.row_number().over(within))
-            .where(F.col("_pos") <= F.col("_take")).drop("_pos", "_take"))
+            .where(F.col("_pos") <= F.col("_take")).drop("_pos", "_take", "_block"))

@@ -62,10 +62,11 @@ def test_first_lines_matches_a_sort(spark):
             for f in (3, 1, 2) for n in range(1, 6)]
     df = spark.createDataFrame(rows, LOG_LINES_SCHEMA)
     for n in (0, 1, 4, 5, 7, 15, 20):
-        ours = sorted((r["file_name"], r["line_no"]) for r in first_lines(df, n).collect())
         ref = sorted((r["file_name"], r["line_no"]) for r in
                      df.orderBy("file_name", "line_no").limit(n).collect())
-        assert ours == ref, n
+        for block in (2, 3, 1_000_000):
+            ours = sorted((r["file_name"], r["line_no"]) for r in first_lines(df, n, block).collect())
+            assert ours == ref, (n, block)
 
 
 def test_store_versions_switch_only_on_commit(spark):
