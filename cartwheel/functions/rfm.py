@@ -4,9 +4,9 @@ Scores come from a user's minimum rank among all users, divided by the largest
 rank, cut into five right-closed bins: ``bucket = ceil(5 * rank / max_rank)``.
 The log has no price, so monetary is the purchase count, like frequency.
 
-Two rule sets exist.  ``literal`` reproduces the original segmentation as it
-was written: recency scores ``6 - bucket`` but frequency and monetary score
-``bucket``, so frequent buyers score low and the segment names come out
+Two rule sets exist.  ``literal`` keeps the long-standing rules for continuity
+with earlier reports: recency scores ``6 - bucket`` but frequency and monetary
+score ``bucket``, so frequent buyers score low and the segment names come out
 inverted.  ``corrected`` scores all three as ``6 - bucket`` (5 is always best),
 tests never-purchased users first and is the one to act on.
 """

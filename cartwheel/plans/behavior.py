@@ -242,7 +242,7 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best sellers, within the approximate contract's bounds."""
+    """The five best sellers; exact counts, so within any stated error bound."""
     return approx.approx_top_categories(cleaned_log(spark, data_dir), 5)
 
 
