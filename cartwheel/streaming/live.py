@@ -12,8 +12,8 @@ watermark, because every figure here covers the whole log.
   ``compact_user_summary`` folds the log into a base version from time to time.
 * ``start_funnel_users``: each (user, step) pair passes a streaming
   ``dropDuplicates`` once, so counting passed pairs gives exact distinct users.
-* ``start_kpi_totals``: two queries, event counts and first-seen users, whose
-  latest published values combine into one row.
+* ``start_kpi_totals``: one query over two branches of the stream, every event
+  and each user once, aggregated together.
 * ``start_hourly_counts``: a complete-mode count per hour and code.
 
 Every query publishes its figures after each batch, and ``run_until_caught_up``
@@ -177,58 +177,49 @@ def live_funnel_users(spark: SparkSession, out_root: str) -> DataFrame:
 
 # -- headline numbers ---------------------------------------------------------
 
-KPI_COUNTS_SCHEMA = T.StructType([T.StructField("total_pv", T.LongType()),
-                                  T.StructField("total_buy", T.LongType())])
-KPI_USERS_SCHEMA = T.StructType([T.StructField("total_users", T.LongType())])
+KPI_SCHEMA = T.StructType([T.StructField("total_users", T.LongType()),
+                           T.StructField("total_pv", T.LongType()),
+                           T.StructField("total_buy", T.LongType())])
 
 
 def start_kpi_totals(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                      trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Live views, purchases and exact distinct users; two queries.
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Live views, purchases and exact distinct users in one query.
 
-    Distinct users come from a streaming ``dropDuplicates(user_id)`` whose state
-    holds each user once; counting its output is exact.  Event counts are a
-    one-row streaming aggregate.
+    The stream is split into two branches that meet again in one aggregate:
+    every event, and each user once (a streaming ``dropDuplicates(user_id)``,
+    whose state holds every user seen).  Counting the second branch gives exact
+    distinct users, and all three figures of a batch are published together.
     """
     ev = cleaned_event_stream(spark, source, max_files_per_trigger)
-    code = F.col("behavior_type")
-    counts = ev.groupBy().agg(F.count_if(code == "pv").alias("total_pv"),
-                              F.count_if(code == "buy").alias("total_buy"))
-    users = ev.select("user_id").dropDuplicates(["user_id"]).groupBy().agg(
-        F.count(F.lit(1)).alias("total_users"))
-    count_log = BatchLog(spark, os.path.join(out_root, "kpi_counts"))
-    user_log = BatchLog(spark, os.path.join(out_root, "kpi_users"))
+    events = ev.select(F.lit("event").alias("kind"), "behavior_type")
+    users = (ev.select("user_id").dropDuplicates(["user_id"])
+             .select(F.lit("user").alias("kind"), F.lit(None).cast("string").alias("behavior_type")))
+    kind, code = F.col("kind"), F.col("behavior_type")
+    totals = events.unionByName(users).groupBy().agg(
+        F.count_if(kind == "user").alias("total_users"),
+        F.count_if((kind == "event") & (code == "pv")).alias("total_pv"),
+        F.count_if((kind == "event") & (code == "buy")).alias("total_buy"))
+    published = BatchLog(spark, os.path.join(out_root, "kpi_totals"))
 
-    def publish_counts(batch: DataFrame, batch_id: int) -> None:
-        count_log.write(batch_id, batch.coalesce(1))
-        _report("kpi_counts", batch, batch_id)
-
-    def publish_users(batch: DataFrame, batch_id: int) -> None:
-        user_log.write(batch_id, batch.coalesce(1))
-        _report("kpi_users", batch, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        published.write(batch_id, batch.coalesce(1))
+        _report("kpi_totals", batch, batch_id)
 
-    trig = trigger or {"availableNow": True}
-    return [
-        _writer(counts, "kpi_counts", checkpoint, "complete", trig).foreachBatch(publish_counts).start(),
-        _writer(users, "kpi_users", checkpoint, "complete", trig).foreachBatch(publish_users).start(),
-    ]
+    return (_writer(totals, "kpi_totals", checkpoint, "complete",
+                    trigger or {"availableNow": True})
+            .foreachBatch(publish).start())
 
 
 def live_kpi_totals(spark: SparkSession, out_root: str) -> DataFrame:
-    """One row combining the latest published counts and users."""
-    counts = _published(spark, os.path.join(out_root, "kpi_counts"), KPI_COUNTS_SCHEMA)
-    users = _published(spark, os.path.join(out_root, "kpi_users"), KPI_USERS_SCHEMA)
-    one = spark.range(1).select(F.lit(1).alias("_k"))
-    row = (one.join(users.withColumn("_k", F.lit(1)), "_k", "left")
-           .join(counts.withColumn("_k", F.lit(1)), "_k", "left"))
-    total_pv = F.coalesce("total_pv", F.lit(0)).cast("bigint")
-    total_buy = F.coalesce("total_buy", F.lit(0)).cast("bigint")
-    return row.select(
-        F.coalesce("total_users", F.lit(0)).cast("bigint").alias("total_users"),
-        total_pv.alias("total_pv"), total_buy.alias("total_buy"),
-        F.when(total_pv == 0, F.lit(0.0)).otherwise(F.try_divide(total_buy, total_pv) * 100)
-        .alias("conversion"))
+    """The latest published totals as one row (zeros before the first batch)."""
+    latest = _published(spark, os.path.join(out_root, "kpi_totals"), KPI_SCHEMA)
+    row = latest.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
+                       for c in ("total_users", "total_pv", "total_buy")])
+    pv, buy = F.col("total_pv"), F.col("total_buy")
+    return row.withColumn(
+        "conversion", F.when(pv == 0, F.lit(0.0)).otherwise(F.try_divide(buy, pv) * 100))
 
 
 # -- hour-of-day counts -------------------------------------------------------
