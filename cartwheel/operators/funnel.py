@@ -52,7 +52,6 @@ def funnel_rows(wide: DataFrame, codes: tuple[str, ...] = CODES,
                              users.cast("bigint").alias("users"), rate.alias("rate"),
                              alert.alias("alert")))
     rows = wide.select(F.explode(F.array(*cols)).alias("s")).select("s.*")
-    rows = rows.withColumn("step_no", F.col("step_no").cast("int"))
     if not with_alert:
         rows = rows.drop("alert")
     return rows
