@@ -61,3 +61,28 @@ def test_request_dates_are_broadcast_to_the_date_joins(spark, data_dir):
     plan = _plan(dashboard.dashboard_kpis(spark, data_dir))
     assert "BroadcastHashJoin [date" in plan or "BroadcastHashJoin [date#" in plan
     assert "SortMergeJoin [date" not in plan
+
+
+ALL_JOBS = [
+    (behavior, n) for n in (
+        "ingest_row_counts", "cleaning_drop_reasons", "behavior_distribution",
+        "unknown_behavior_codes", "duplicate_events", "preview_events", "date_range_events",
+        "user_summary", "user_step_flags", "funnel_analysis", "hourly_analysis",
+        "hourly_behavior_counts", "peak_hours", "coupon_push_hour", "hourly_counts_by_date",
+        "hourly_conversion", "kpi_totals", "kpis_by_date", "formatted_kpis", "user_active_dates",
+        "next_day_retention", "retention_by_cohort", "new_users_by_date", "category_purchases",
+        "top_categories", "category_behavior_matrix", "category_funnel_users",
+        "category_conversion", "approx_kpi_totals", "approx_funnel_users", "approx_daily_users",
+        "approx_top_categories")
+] + [(segments, n) for n in (
+    "rfm_ranks", "segment_counts", "segment_shares", "high_value_ratio", "segment_advice",
+    "rfm_code_counts", "rfm_mode_crosstab", "approx_rfm_scores", "summary_drift")
+] + [(dashboard, n) for n in ("funnel_by_window", "top_categories_by_window",
+                              "retention_by_window", "peak_hours_by_window")]
+
+
+@pytest.mark.parametrize("module,name", ALL_JOBS, ids=[n for _, n in ALL_JOBS])
+def test_every_job_stays_in_the_jvm_and_reads_the_log_once(spark, data_dir, module, name):
+    plan = _plan(getattr(module, name)(spark, data_dir))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert plan.count("behavior_log.parquet") <= 1
