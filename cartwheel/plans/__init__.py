@@ -1,0 +1 @@
+"""Jobs: each takes a session and the folder holding the tables and returns its result."""
