@@ -37,7 +37,7 @@ def strip_line(line: Column) -> Column:
 def integer_field(field: Column) -> Column:
     """A strict 64-bit integer field; null when it is not one."""
     return F.when(field.rlike(_INTEGER_FIELD),
-                  F.regexp_replace(field, '"', "").try_cast("bigint"))
+                  F.translate(field, '"', "").try_cast("bigint"))
 
 
 def line_status(text: Column, fields: Column) -> Column:
