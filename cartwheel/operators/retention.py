@@ -50,3 +50,25 @@ def new_users_by_date(ev: DataFrame) -> DataFrame:
     return per_day.groupBy("date").agg(
         F.count(F.lit(1)).alias("active_users"),
         F.count_if(F.col("date") == F.col("first_date")).alias("new_users"))
+
+
+def retention_curve(ev: DataFrame, max_days: int = 7) -> DataFrame:
+    """Per first-date cohort and day ``k`` (1..max_days): users active again ``k``
+    days after their first date, and that share of the cohort in percent.
+
+    One pass over the bounded per-user date sets: each user's dates become day
+    offsets from the first date, one aggregate per cohort counts the cohort and
+    each offset, and the counts unpivot into one row per (cohort, day).  Days
+    after the end of the log simply have no activity (retention 0).
+    """
+    offsets = F.transform("dates", lambda d: F.datediff(d, F.col("first_date")))
+    days = user_active_dates(ev).select("first_date", F.explode(offsets).alias("day"))
+    wide = days.groupBy("first_date").agg(
+        F.count_if(F.col("day") == 0).alias("users"),
+        *[F.count_if(F.col("day") == k).alias(f"d{k}") for k in range(1, max_days + 1)])
+    rows = F.explode(F.array(*[F.struct(F.lit(k).alias("day"), F.col(f"d{k}").alias("retained"))
+                               for k in range(1, max_days + 1)]))
+    return (wide.select("first_date", "users", rows.alias("r"))
+            .select("first_date", F.col("r.day").cast("int").alias("day"), "users",
+                    F.col("r.retained").cast("bigint").alias("retained"),
+                    (F.col("r.retained") / F.col("users") * 100).alias("retention")))

@@ -196,6 +196,11 @@ def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_by_cohort(cleaned_log(spark, data_dir))
 
 
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-date cohort active again 1 to 7 days after its first day."""
+    return retention.retention_curve(cleaned_log(spark, data_dir), 7)
+
+
 def new_users_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active users and first-seen users."""
     return retention.new_users_by_date(cleaned_log(spark, data_dir))

@@ -70,7 +70,8 @@ ALL_JOBS = [
         "user_summary", "user_step_flags", "funnel_analysis", "hourly_analysis",
         "hourly_behavior_counts", "peak_hours", "coupon_push_hour", "hourly_counts_by_date",
         "hourly_conversion", "kpi_totals", "kpis_by_date", "formatted_kpis", "user_active_dates",
-        "next_day_retention", "retention_by_cohort", "new_users_by_date", "category_purchases",
+        "next_day_retention", "retention_by_cohort", "new_users_by_date", "retention_curve",
+        "category_purchases",
         "top_categories", "category_behavior_matrix", "category_funnel_users",
         "category_conversion", "approx_kpi_totals", "approx_funnel_users", "approx_daily_users",
         "approx_top_categories")
