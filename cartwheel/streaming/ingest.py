@@ -16,6 +16,7 @@ import datetime as _dt
 import functools
 import logging
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ def start_log_ingest(spark: SparkSession, source: str, out_root: str, checkpoint
         finally:
             classified.unpersist()
 
-    return (lines.writeStream.queryName("log_ingest")
+    return (lines.writeStream.queryName(f"log_ingest-{uuid.uuid4().hex[:8]}")
             .option("checkpointLocation", os.path.join(checkpoint, "log_ingest"))
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(write_batch).start())

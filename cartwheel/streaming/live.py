@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,9 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 def _writer(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict):
-    return (df.writeStream.queryName(name).outputMode(mode)
+    # Query names must be unique among a session's active queries, so each
+    # start gets its own; progress lives in the checkpoint folder, not the name.
+    return (df.writeStream.queryName(f"{name}-{uuid.uuid4().hex[:8]}").outputMode(mode)
             .option("checkpointLocation", os.path.join(checkpoint, name))
             .trigger(**trigger))
 
