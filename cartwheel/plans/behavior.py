@@ -130,10 +130,12 @@ def hourly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.hourly_matrix(ev)
 
 
-def hourly_report(spark: SparkSession, data_dir: str) -> dict:
-    """Peak view and purchase hours and the coupon push hour, as plain values."""
-    peaks = hourly.peak_hours(cleaned_log(spark, data_dir))
-    rows = {r["behavior_type"]: r for r in peaks.collect()}
+def report_peaks(ev: DataFrame) -> dict:
+    """Report the view and purchase peak hours and the coupon push hour.
+
+    At most two peak rows come back to the driver.
+    """
+    rows = {r["behavior_type"]: r for r in hourly.peak_hours(ev).collect()}
     figures = {f"{code}_peak": rows[code]["peak_hour"] for code in rows}
     if "buy" in rows:
         figures["push_hour"] = (rows["buy"]["peak_hour"] - 1) % 24
@@ -141,6 +143,11 @@ def hourly_report(spark: SparkSession, data_dir: str) -> dict:
     return figures
 
 
+def hourly_report(spark: SparkSession, data_dir: str) -> dict:
+    """Peak view and purchase hours and the coupon push hour of the raw log."""
+    return report_peaks(cleaned_log(spark, data_dir))
+
+
 def hourly_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour and behaviour label, long form."""
     return hourly.hourly_counts(cleaned_log(spark, data_dir))
@@ -282,10 +289,7 @@ def main(argv: list[str] | None = None) -> None:
         funnel.funnel_analysis(ev).orderBy("step_no").show(truncate=False)
     else:
         hourly.hourly_matrix(ev).orderBy("hour").show(24, truncate=False)
-        peaks = {r["behavior_type"]: r["peak_hour"] for r in hourly.peak_hours(ev).collect()}
-        if "buy" in peaks:
-            peaks["push_hour"] = (peaks["buy"] - 1) % 24
-        print(peaks)
+        print(report_peaks(ev))
 
 
 if __name__ == "__main__":

@@ -19,7 +19,7 @@ def test_clean_then_report(spark, data_root, capsys):
     behavior.main(["funnel", "--store", store])
     behavior.main(["hourly", "--store", store])
     out = capsys.readouterr().out
-    assert "step_no" in out and "push_hour" in out
+    assert "step_no" in out and "push_hour" in out and "buy_peak" in out
 
 
 def test_ingest_and_segments_programs(spark, data_root):
