@@ -35,3 +35,11 @@ def test_ingest_and_segments_programs(spark, data_root):
     assert scored.count() == spark.read.parquet(
         os.path.join(folder, "stored_user_summary.parquet")).count()
     assert "never_purchased" in {r["segment"] for r in scored.select("segment").distinct().collect()}
+
+
+def test_hourly_report_matches_peak_hours(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    figures = behavior.hourly_report(spark, folder)
+    peaks = {r["behavior_type"]: r["peak_hour"] for r in behavior.peak_hours(spark, folder).collect()}
+    assert figures["pv_peak"] == peaks["pv"] and figures["buy_peak"] == peaks["buy"]
+    assert figures["push_hour"] == (peaks["buy"] - 1) % 24
