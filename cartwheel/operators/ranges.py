@@ -276,3 +276,21 @@ def peak_hours_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ..
     return (per_request.groupBy("request_id", "behavior_type").agg(best.alias("_b"))
             .select("request_id", "behavior_type", F.col("_b.hour").cast("int").alias("peak_hour"),
                     F.col("_b.n").alias("n")))
+
+
+def hourly_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ...] = CODES,
+                     start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
+                     activity: DataFrame | None = None,
+                     plan: RequestPlan | None = None) -> DataFrame:
+    """Per request and hour of day: events of each known code (the hourly chart).
+
+    Only hours with a known-code event in the range appear; counts are zero-filled.
+    """
+    dates = _dates(windows, start, end, plan)
+    activity = request_activity(ev) if activity is None else activity
+    code = F.col("behavior_type")
+    per_date = activity_set(activity, "detail").where(is_known(code, codes))
+    return (per_date.join(dates, "date", "inner").groupBy("request_id", "hour")
+            .agg(*[F.coalesce(F.sum(F.when(code == c, F.col("n"))), F.lit(0)).cast("bigint").alias(c)
+                   for c in codes])
+            .select("request_id", F.col("hour").cast("int").alias("hour"), *codes))

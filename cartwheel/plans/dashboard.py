@@ -82,6 +82,12 @@ def peak_hours_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.peak_hours_by_window(ev, windows, activity=activity, plan=plan)
 
 
+def hourly_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-of-day event counts per known behaviour for each request's range."""
+    windows, ev, activity, plan = _inputs(spark, data_dir)
+    return ranges.hourly_by_window(ev, windows, activity=activity, plan=plan)
+
+
 def insight_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact handed to the insight writer, one row per request."""
     windows, ev, activity, plan = _inputs(spark, data_dir)

@@ -79,7 +79,7 @@ ALL_JOBS = [
     "rfm_ranks", "segment_counts", "segment_shares", "high_value_ratio", "segment_advice",
     "rfm_code_counts", "rfm_mode_crosstab", "approx_rfm_scores", "summary_drift")
 ] + [(dashboard, n) for n in ("funnel_by_window", "top_categories_by_window",
-                              "retention_by_window", "peak_hours_by_window")]
+                              "retention_by_window", "peak_hours_by_window", "hourly_by_window")]
 
 
 @pytest.mark.parametrize("module,name", ALL_JOBS, ids=[n for _, n in ALL_JOBS])
