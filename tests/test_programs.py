@@ -43,3 +43,17 @@ def test_hourly_report_matches_peak_hours(spark, data_root):
     peaks = {r["behavior_type"]: r["peak_hour"] for r in behavior.peak_hours(spark, folder).collect()}
     assert figures["pv_peak"] == peaks["pv"] and figures["buy_peak"] == peaks["buy"]
     assert figures["push_hour"] == (peaks["buy"] - 1) % 24
+
+
+def test_streaming_program_runs_once(spark, data_root):
+    from cartwheel.streaming import cli, live
+    run = new_run_dir(spark, "streaming-program")
+    source = os.path.join(run, "landing")
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "behavior_log.parquet")) \
+        .repartition(3).write.parquet(source)
+    out, ckpt = os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    cli.main(["kpis", "--source", source, "--out", out, "--checkpoint", ckpt, "--once"])
+    got = live.live_kpi_totals(spark, out).first()
+    exact = behavior.kpi_totals(spark, os.path.join(data_root, "sf0.001")).first()
+    assert (got["total_users"], got["total_pv"], got["total_buy"]) == \
+        (exact["total_users"], exact["total_pv"], exact["total_buy"])
