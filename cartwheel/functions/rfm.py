@@ -44,7 +44,8 @@ def quintile_bucket(rank: Column | str, max_rank: Column | str) -> Column:
     return F.floor((r * 5 + m - 1) / m).cast("int")
 
 
-def scores(r_bucket: Column | str, f_bucket: Column | str, mode: str) -> tuple[Column, Column, Column]:
+def scores(r_bucket: Column | str, f_bucket: Column | str,
+           mode: str) -> tuple[Column, Column, Column]:
     """(R_score, F_score, M_score) from the recency and frequency buckets."""
     rb, fb = _col(r_bucket), _col(f_bucket)
     if mode == "literal":

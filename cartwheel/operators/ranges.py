@@ -291,6 +291,6 @@ def hourly_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ...] =
     code = F.col("behavior_type")
     per_date = activity_set(activity, "detail").where(is_known(code, codes))
     return (per_date.join(dates, "date", "inner").groupBy("request_id", "hour")
-            .agg(*[F.coalesce(F.sum(F.when(code == c, F.col("n"))), F.lit(0)).cast("bigint").alias(c)
-                   for c in codes])
+            .agg(*[F.coalesce(F.sum(F.when(code == c, F.col("n"))), F.lit(0))
+                   .cast("bigint").alias(c) for c in codes])
             .select("request_id", F.col("hour").cast("int").alias("hour"), *codes))

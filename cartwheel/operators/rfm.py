@@ -88,7 +88,8 @@ def _with_total(counts: DataFrame) -> DataFrame:
 def segment_shares(rfm: DataFrame) -> DataFrame:
     """Users per segment and their share of all users in percent."""
     counts = _with_total(rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("users")))
-    return (counts.select("segment", "users", (F.col("users") / F.col("_total") * 100).alias("share"))
+    share = (F.col("users") / F.col("_total") * 100).alias("share")
+    return (counts.select("segment", "users", share)
             .orderBy(F.desc("users"), "segment"))
 
 
@@ -112,7 +113,8 @@ def _action_for(segment, users, total):
 def segment_advice(rfm: DataFrame) -> DataFrame:
     """Marketing actions whose segment-size conditions hold, one row per action."""
     counts = _with_total(rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("users")))
-    fired = counts.withColumn("action", _action_for(F.col("segment"), F.col("users"), F.col("_total")))
+    action = _action_for(F.col("segment"), F.col("users"), F.col("_total"))
+    fired = counts.withColumn("action", action)
     return fired.where(F.col("action").isNotNull()).select("segment", "users", "action")
 
 
@@ -171,7 +173,8 @@ def daily_rfm_values(ev: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame
     f = F.col("F").cast("bigint")
     return covered.select(
         "user_id", "as_of",
-        F.coalesce(F.datediff(F.col("as_of"), F.col("_last_buy")), F.lit(999)).cast("int").alias("R"),
+        F.coalesce(F.datediff(F.col("as_of"), F.col("_last_buy")), F.lit(999))
+        .cast("int").alias("R"),
         f.alias("F"), f.alias("M"))
 
 

@@ -91,13 +91,15 @@ def hourly_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact handed to the insight writer, one row per request."""
     windows, ev, activity, plan = _inputs(spark, data_dir)
-    return reports.insight_brief(ev, windows, _literal_rfm(spark, data_dir), activity=activity, plan=plan)
+    return reports.insight_brief(ev, windows, _literal_rfm(spark, data_dir),
+                                 activity=activity, plan=plan)
 
 
 def report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's figures per request as one long table of sections."""
     windows, ev, activity, plan = _inputs(spark, data_dir)
-    return reports.report_table(ev, windows, _literal_rfm(spark, data_dir), activity=activity, plan=plan)
+    return reports.report_table(ev, windows, _literal_rfm(spark, data_dir),
+                                activity=activity, plan=plan)
 
 
 def insight_text(spark: SparkSession, data_dir: str) -> DataFrame:

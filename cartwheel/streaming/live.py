@@ -164,7 +164,8 @@ def start_funnel_users(spark: SparkSession, source: str, out_root: str, checkpoi
     def publish(batch: DataFrame, batch_id: int) -> None:
         step_df = spark.createDataFrame(steps, "step_no int, step string")
         rows = (step_df.join(batch, step_df.step == batch.behavior_type, "left")
-                .select("step_no", "step", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")))
+                .select("step_no", "step",
+                        F.coalesce("users", F.lit(0)).cast("bigint").alias("users")))
         published.write(batch_id, rows.coalesce(1))
         _report("funnel_users", rows, batch_id)
 
@@ -198,7 +199,8 @@ def start_kpi_totals(spark: SparkSession, source: str, out_root: str, checkpoint
     ev = cleaned_event_stream(spark, source, max_files_per_trigger)
     events = ev.select(F.lit("event").alias("kind"), "behavior_type")
     users = (ev.select("user_id").dropDuplicates(["user_id"])
-             .select(F.lit("user").alias("kind"), F.lit(None).cast("string").alias("behavior_type")))
+             .select(F.lit("user").alias("kind"),
+                     F.lit(None).cast("string").alias("behavior_type")))
     kind, code = F.col("kind"), F.col("behavior_type")
     totals = events.unionByName(users).groupBy().agg(
         F.count_if(kind == "user").alias("total_users"),
