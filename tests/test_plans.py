@@ -87,3 +87,10 @@ def test_every_job_stays_in_the_jvm_and_reads_the_log_once(spark, data_dir, modu
     plan = _plan(getattr(module, name)(spark, data_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("behavior_log.parquet") <= 1
+
+
+def test_first_rows_read_the_lines_at_most_twice(spark, data_dir):
+    from cartwheel.plans import ingest
+    plan = _plan(ingest.first_log_rows(spark, data_dir))
+    assert plan.count("log_lines.parquet") <= 2
+    assert "TakeOrderedAndProject" not in plan
