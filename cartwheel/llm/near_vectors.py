@@ -8,6 +8,8 @@ the threshold are dropped, and only the rest have their cosine computed exactly.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -26,6 +28,7 @@ BLOCK = 512
 ERRORS = 4.0
 
 
+@lru_cache(maxsize=16)
 def rotations(dims: int) -> np.ndarray:
     """``dims x CODE_BITS`` directions: random rotations side by side, the same everywhere."""
     rng = np.random.default_rng(dims)
