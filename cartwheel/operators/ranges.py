@@ -4,25 +4,22 @@ Each request selects the cleaned events dated ``start_date..end_date``; a null
 date or a start after the end selects none, and requests are independent even
 when their ranges repeat.
 
-Joining every event to every request covering its date would copy the event
-table once per overlapping request.  Instead the events are read once and
-reduced, in one grouping-sets aggregate, to per-date tables (events per user and
-code, and per hour, code and category); only those meet the request dates, in
-an equi-join on ``date``.
-
-Distinct users per request need no per-request grouping of users: a user is
-counted in a request at the first date of the range on which they are active,
-which is the active date ``d`` in range whose previous active date is before
-the range start.  ``lag`` over a user's active dates (at most one row per day,
-so bounded even for a crawler) finds it, and each user then contributes exactly
-one row per request.
+The events are read once and reduced to counts that no longer hold users, and
+only then meet the requested ranges.  A log window of n days has at most
+n * (n + 1) / 2 different ranges, so this join stays small however many requests
+there are; each request then looks up the figures of its range.
+
+Distinct users of a range need no grouping of users by range: a user is counted
+at the first active date in the range, which is the one whose previous active
+date is before the range starts.  So user-days are counted by date, previous
+active date and activity on the next day, and ranges add up these counts.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -36,62 +33,52 @@ from cartwheel.operators.hourly import conversion
 REQUEST_KEYS = ["request_id", "start_date", "end_date"]
 
 
-def valid_requests(windows: DataFrame) -> DataFrame:
-    """Requests that can select events: both dates present, start not after end."""
-    return windows.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                         & (F.col("start_date") <= F.col("end_date")))
-
-
-def request_dates(windows: DataFrame, start: _dt.date = WINDOW_START,
-                  end: _dt.date = WINDOW_END) -> DataFrame:
-    """(request_id, start_date, end_date, date) for each requested date in the log window.
-
-    Bounded by requests x days of the log window.
-    """
+def with_range(windows: DataFrame, start: _dt.date = WINDOW_START,
+               end: _dt.date = WINDOW_END) -> DataFrame:
+    """Requests with ``range_id``, equal for requests that select the same dates of the
+    log window, and null for those that select none."""
     lo = F.greatest(F.col("start_date"), F.lit(start))
     hi = F.least(F.col("end_date"), F.lit(end))
-    return (valid_requests(windows).where(lo <= hi)
-            .select(*REQUEST_KEYS, F.explode(F.sequence(lo, hi)).alias("date")))
+    days = (end - start).days + 1
+    number = F.datediff(lo, F.lit(start)) * days + F.datediff(hi, F.lit(start))
+    selects = (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+               & (F.col("start_date") <= F.col("end_date")) & (lo <= hi))
+    return windows.select(*REQUEST_KEYS, F.when(selects, number).alias("range_id"))
 
 
-# Request dates are broadcast to the event-side joins only up to this many rows.
-DATES_BROADCAST_ROWS = 1_000_000
+def range_dates(windows: DataFrame, start: _dt.date = WINDOW_START,
+                end: _dt.date = WINDOW_END) -> DataFrame:
+    """(range_id, first_day, last_day, date) for each date of each different range.
 
+    Bounded by the length of the log window, which makes its broadcast safe.
+    """
+    days = (end - start).days + 1
+    ranges = with_range(windows, start, end).where("range_id is not null").select("range_id").distinct()
+    first = F.date_add(F.lit(start), F.floor(F.col("range_id") / days).cast("int"))
+    last = F.date_add(F.lit(start), (F.col("range_id") % days).cast("int"))
+    return F.broadcast(ranges.select("range_id", first.alias("first_day"), last.alias("last_day"))
+                       .select("*", F.explode(F.sequence("first_day", "last_day")).alias("date")))
 
-class RequestPlan:
-    """Request dates prepared for the joins, with the span of dates they select.
 
-    The join key is a date, which has few distinct values, so a shuffle join on
-    it would put each date's rows into one task.  The request dates are counted
-    once (with the span, in one small aggregate of the request table) and
-    broadcast when they are at most ``DATES_BROADCAST_ROWS`` rows; beyond that
-    the join is left to the planner.
-    """
+class RequestPlan:
+    """The different ranges of the requests, and the runs of dates that they select."""
 
     def __init__(self, windows: DataFrame, start: _dt.date = WINDOW_START,
                  end: _dt.date = WINDOW_END):
-        dates = request_dates(windows, start, end)
-        row = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
-                        F.count(F.lit(1)).alias("n")).first()
         self.windows = windows
-        self.rows = row["n"]
-        self.span = None if row["lo"] is None else (row["lo"], row["hi"])
-        self.dates = F.broadcast(dates) if self.rows <= DATES_BROADCAST_ROWS else dates
+        self.dates = range_dates(windows, start, end)
+        wanted = sorted(r["date"] for r in self.dates.select("date").distinct().collect())
+        self.spans: list[tuple[_dt.date, _dt.date]] = []
+        for day in wanted:
+            if self.spans and (day - self.spans[-1][1]).days == 1:
+                self.spans[-1] = (self.spans[-1][0], day)
+            else:
+                self.spans.append((day, day))
 
 
 def _dates(windows: DataFrame, start: _dt.date, end: _dt.date,
            plan: "RequestPlan | None") -> DataFrame:
-    return plan.dates if plan is not None else request_dates(windows, start, end)
-
-
-def requested_span(windows: DataFrame, start: _dt.date = WINDOW_START,
-                   end: _dt.date = WINDOW_END) -> tuple[_dt.date, _dt.date] | None:
-    """Earliest and latest requested date inside the log window (two scalars).
-
-    Used to narrow the event scan to the dates any request can select; None
-    when no request selects anything.
-    """
-    return RequestPlan(windows, start, end).span
+    return plan.dates if plan is not None else range_dates(windows, start, end)
 
 
 # Grouping sets of the request activity table, one scan and one shuffle for all
@@ -149,15 +136,18 @@ def _with_neighbours(rows: DataFrame, keys: list[str]) -> DataFrame:
         "_next_day": F.lead("date").over(w) == F.date_add(F.col("date"), 1)})
 
 
-def _firsts_in_range(rows: DataFrame, dates: DataFrame) -> DataFrame:
-    """Rows dated inside a request whose previous active date is before its start:
-    one row per request and key."""
-    return (rows.join(dates, "date", "inner")
-            .where(F.col("_prev").isNull() | (F.col("_prev") < F.col("start_date"))))
+def _firsts_in_range(rows: DataFrame, dates: DataFrame, *keys: str) -> DataFrame:
+    """How many users (``n``) are first active in a range on each date, by ``keys``.
+
+    Counted over all users before the join with the ranges.
+    """
+    counted = rows.groupBy("date", "_prev", "_next_day", *keys).agg(F.count(F.lit(1)).alias("n"))
+    return (counted.join(dates, "date", "inner")
+            .where(F.col("_prev").isNull() | (F.col("_prev") < F.col("first_day"))))
 
 
 def users_and_retention(activity: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per valid request: distinct users selected and users retained next day.
+    """Per range: distinct users selected and users retained next day.
 
     A user is retained when active, within the range, on the day after their
     first active date in the range.
@@ -165,18 +155,19 @@ def users_and_retention(activity: DataFrame, dates: DataFrame) -> DataFrame:
     user_days = _per_user(activity).select("user_id", "date").distinct()
     firsts = _firsts_in_range(_with_neighbours(user_days, ["user_id"]), dates)
     retained = F.coalesce(F.col("_next_day"), F.lit(False)) & (
-        F.date_add(F.col("date"), 1) <= F.col("end_date"))
-    return firsts.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("total_users"), F.count_if(retained).alias("retained"))
+        F.date_add(F.col("date"), 1) <= F.col("last_day"))
+    return firsts.groupBy("range_id").agg(
+        F.sum("n").alias("total_users"),
+        F.sum(F.when(retained, F.col("n")).otherwise(0)).alias("retained"))
 
 
 def event_totals(activity: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per valid request: views and purchases selected."""
+    """Per range: views and purchases selected."""
     code = F.col("behavior_type")
     per_date = (activity_set(activity, "detail").where(code.isin("pv", "buy"))
                 .groupBy("date").agg(F.sum(F.when(code == "pv", F.col("n"))).alias("pv"),
                                      F.sum(F.when(code == "buy", F.col("n"))).alias("buy")))
-    return (per_date.join(dates, "date", "inner").groupBy("request_id")
+    return (per_date.join(dates, "date", "inner").groupBy("range_id")
             .agg(F.coalesce(F.sum("pv"), F.lit(0)).cast("bigint").alias("total_pv"),
                  F.coalesce(F.sum("buy"), F.lit(0)).cast("bigint").alias("total_buy")))
 
@@ -193,8 +184,8 @@ def dashboard_kpis(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_S
     activity = request_activity(ev) if activity is None else activity
     users = users_and_retention(activity, dates)
     totals = event_totals(activity, dates)
-    out = (windows.select(*REQUEST_KEYS)
-           .join(users, "request_id", "left").join(totals, "request_id", "left")
+    out = (with_range(windows, start, end)
+           .join(users, "range_id", "left").join(totals, "range_id", "left")
            .fillna(0, ["total_users", "retained", "total_pv", "total_buy"]))
     return out.select(*REQUEST_KEYS, "total_users", "total_pv", "total_buy",
                       conversion("total_buy", "total_pv").alias("conversion"),
@@ -207,7 +198,7 @@ def retention_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WIN
     """Per request: users, retained users and next-day retention."""
     activity = request_activity(ev) if activity is None else activity
     users = users_and_retention(activity, _dates(windows, start, end, plan))
-    out = (windows.select("request_id").join(users, "request_id", "left")
+    out = (with_range(windows, start, end).join(users, "range_id", "left")
            .fillna(0, ["total_users", "retained"]))
     return out.select("request_id", F.col("total_users").alias("users"), "retained",
                       _retention(F.col("retained"), F.col("total_users")).alias("retention"))
@@ -221,11 +212,12 @@ def funnel_step_users(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDO
     dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
     steps = _per_user(activity).where(is_known(F.col("behavior_type"), codes))
-    firsts = _firsts_in_range(_with_neighbours(steps, ["user_id", "behavior_type"]), dates)
-    per_code = firsts.groupBy("request_id").agg(
-        *[F.count_if(F.col("behavior_type") == c).alias(c) for c in codes])
-    return (windows.select("request_id").join(per_code, "request_id", "left")
-            .fillna(0, list(codes)))
+    firsts = _firsts_in_range(_with_neighbours(steps, ["user_id", "behavior_type"]), dates,
+                              "behavior_type")
+    per_code = firsts.groupBy("range_id").agg(
+        *[F.sum(F.when(F.col("behavior_type") == c, F.col("n"))).alias(c) for c in codes])
+    return (with_range(windows, start, end).join(per_code, "range_id", "left")
+            .fillna(0, list(codes)).select("request_id", *codes))
 
 
 def funnel_by_window(ev: DataFrame, windows: DataFrame, start: _dt.date = WINDOW_START,
@@ -253,14 +245,21 @@ def top_categories_by_window(ev: DataFrame, windows: DataFrame, k: int = 3,
     dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
     per_date = (activity_set(activity, "detail")
-                .where((F.col("behavior_type") == "buy") & F.col("category_id").isNotNull()))
-    per_request = (per_date.join(dates, "date", "inner")
-                   .groupBy("request_id", "category_id")
-                   .agg(F.sum("n").cast("bigint").alias("purchases")))
-    return top_categories_per(per_request, ["request_id"], k).select(
+                .where((F.col("behavior_type") == "buy") & F.col("category_id").isNotNull())
+                .groupBy("date", "category_id").agg(F.sum("n").alias("n")))
+    per_range = (per_date.join(dates, "date", "inner").groupBy("range_id", "category_id")
+                 .agg(F.sum("n").cast("bigint").alias("purchases")))
+    top = top_categories_per(per_range, ["range_id"], k)
+    return with_range(windows, start, end).join(top, "range_id").select(
         "request_id", "position", "category_id", "purchases")
 
 
+def _per_hour(activity: DataFrame, codes: Column) -> DataFrame:
+    """Events of the given codes per date and hour."""
+    return (activity_set(activity, "detail").where(codes)
+            .groupBy("date", "hour", "behavior_type").agg(F.sum("n").alias("n")))
+
+
 def peak_hours_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ...] = ("pv", "buy"),
                          start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
                          activity: DataFrame | None = None,
@@ -268,12 +267,12 @@ def peak_hours_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ..
     """Per request and code: busiest hour of day (earliest on ties) and its count."""
     dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
-    per_date = activity_set(activity, "detail").where(F.col("behavior_type").isin(*codes))
-    per_request = (per_date.join(dates, "date", "inner")
-                   .groupBy("request_id", "behavior_type", "hour")
-                   .agg(F.sum("n").cast("bigint").alias("n")))
+    per_date = _per_hour(activity, F.col("behavior_type").isin(*codes))
+    per_range = (per_date.join(dates, "date", "inner").groupBy("range_id", "behavior_type", "hour")
+                 .agg(F.sum("n").cast("bigint").alias("n")))
     best = F.max_by(F.struct("hour", "n"), F.struct(F.col("n"), -F.col("hour")))
-    return (per_request.groupBy("request_id", "behavior_type").agg(best.alias("_b"))
+    peaks = per_range.groupBy("range_id", "behavior_type").agg(best.alias("_b"))
+    return (with_range(windows, start, end).join(peaks, "range_id")
             .select("request_id", "behavior_type", F.col("_b.hour").cast("int").alias("peak_hour"),
                     F.col("_b.n").alias("n")))
 
@@ -289,8 +288,9 @@ def hourly_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ...] =
     dates = _dates(windows, start, end, plan)
     activity = request_activity(ev) if activity is None else activity
     code = F.col("behavior_type")
-    per_date = activity_set(activity, "detail").where(is_known(code, codes))
-    return (per_date.join(dates, "date", "inner").groupBy("request_id", "hour")
-            .agg(*[F.coalesce(F.sum(F.when(code == c, F.col("n"))), F.lit(0))
-                   .cast("bigint").alias(c) for c in codes])
+    hours = (_per_hour(activity, is_known(code, codes)).join(dates, "date", "inner")
+             .groupBy("range_id", "hour")
+             .agg(*[F.coalesce(F.sum(F.when(code == c, F.col("n"))), F.lit(0))
+                    .cast("bigint").alias(c) for c in codes]))
+    return (with_range(windows, start, end).join(hours, "range_id")
             .select("request_id", F.col("hour").cast("int").alias("hour"), *codes))

@@ -1,9 +1,8 @@
 """Jobs for date-range report requests: KPIs, funnels, peaks, best sellers, reports.
 
 Every request in ``report_windows`` is answered in one job.  Before anything
-else the requests are reduced to the span of dates any of them can select (two
-scalars), and cleaning uses that span as its window, so the raw-time bounds
-reach the Parquet scan and only those dates are read.  The events are then
+else the requests are reduced to the dates that any of them selects, at most those of
+the log window.  Their raw-time bounds reach the Parquet scan, so only they are read.  The events are then
 reduced once to a compact activity table, written to the work folder, from
 which every figure is computed.
 """
@@ -11,8 +10,10 @@ which every figure is computed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.config import AS_OF, WINDOW_END, WINDOW_START
+from cartwheel.functions.time import window_epoch_bounds
 from cartwheel.operators import ranges, reports, rfm
 from cartwheel.plans.common import cleaned_log
 from cartwheel.session import new_run_dir
@@ -22,11 +23,13 @@ from cartwheel.sources.tables import report_windows, stored_user_summary
 def _requests_and_events(spark: SparkSession, data_dir: str
                          ) -> tuple[ranges.RequestPlan, DataFrame]:
     plan = ranges.RequestPlan(report_windows(spark, data_dir), WINDOW_START, WINDOW_END)
-    if plan.span is None:
-        ev = cleaned_log(spark, data_dir).limit(0)
-    else:
-        ev = cleaned_log(spark, data_dir, plan.span[0], plan.span[1])
-    return plan, ev
+    if not plan.spans:
+        return plan, cleaned_log(spark, data_dir).limit(0)
+    ev = cleaned_log(spark, data_dir, plan.spans[0][0], plan.spans[-1][1])
+    wanted = F.lit(False)
+    for first, last in plan.spans:
+        wanted = wanted | F.col("timestamp").between(*window_epoch_bounds(first, last, "UTC"))
+    return plan, ev.where(wanted) if len(plan.spans) > 1 else ev
 
 
 def request_activity_table(spark: SparkSession, ev: DataFrame) -> DataFrame:
