@@ -15,6 +15,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_part(a: Column, b: Column) -> Column:
+    """Integer quotient; decimal division would round after its last decimal first."""
+    return F.call_function("div", a, b)
+
+
 def with_thousands(value: Column | str) -> Column:
     """An integer with a comma every three digits, e.g. ``1,234,567``."""
     return F.format_number(_col(value).cast("bigint"), 0)
@@ -26,7 +31,7 @@ def percent_scaled(numerator: Column | str, denominator: Column | str, decimals:
     scale = 100 * 10 ** decimals
     a, b = _col(numerator).cast("decimal(38,0)"), _col(denominator).cast("decimal(38,0)")
     return F.when(b == 0, F.lit(0).cast("bigint")).otherwise(
-        F.floor((a * (2 * scale) + b) / (b * 2)).cast("bigint"))
+        whole_part(a * (2 * scale) + b, F.when(b != 0, b * 2)).cast("bigint"))
 
 
 def percent_hundredths(numerator: Column | str, denominator: Column | str) -> Column:
@@ -41,7 +46,7 @@ def scaled_text(value: Column | str, decimals: int = 2, suffix: str = "%") -> Co
     unit = 10 ** decimals
     sign = F.when(v < 0, "-").otherwise("")
     mag = F.abs(v)
-    whole = (mag / unit).cast("bigint").cast("string")
+    whole = whole_part(mag.cast("bigint"), F.lit(unit)).cast("string")
     if decimals == 0:
         return F.concat(sign, whole, F.lit(suffix))
     frac = F.lpad((mag % unit).cast("string"), decimals, "0")

@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartwheel.config import NO_PURCHASE_RECENCY
+from cartwheel.functions.fmt import whole_part
 
 MODES = ("literal", "corrected")
 
@@ -41,7 +42,7 @@ def frequency(buy_count: Column | str) -> Column:
 def quintile_bucket(rank: Column | str, max_rank: Column | str) -> Column:
     """``ceil(5 * rank / max_rank)`` in exact integer arithmetic (1..5)."""
     r, m = _col(rank).cast("decimal(38,0)"), _col(max_rank).cast("decimal(38,0)")
-    return F.floor((r * 5 + m - 1) / m).cast("int")
+    return whole_part(r * 5 + m - 1, m).cast("int")
 
 
 def scores(r_bucket: Column | str, f_bucket: Column | str,

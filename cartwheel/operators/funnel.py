@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.config import BEHAVIOR_LABELS, CODES, PURCHASE_ALERT_HUNDREDTHS
+from cartwheel.functions.fmt import percent_hundredths
 from cartwheel.operators.summary import user_step_flags
 
 
@@ -28,8 +29,8 @@ def alert_below(users: Column, previous: Column,
     Rounding is exact integer arithmetic: ``(20000 * users + prev) div (2 * prev)``.
     An empty previous step has rate 0, so the alert fires.
     """
-    hundredths = F.floor((users.cast("decimal(38,0)") * 20000 + previous) / (previous * 2))
-    return F.when(previous == 0, F.lit(True)).otherwise(hundredths < threshold_hundredths)
+    return F.when(previous == 0, F.lit(True)).otherwise(
+        percent_hundredths(users, previous) < threshold_hundredths)
 
 
 def funnel_counts(flags: DataFrame, codes: tuple[str, ...] = CODES) -> DataFrame:
