@@ -100,41 +100,31 @@ def report_table(ev: DataFrame, windows: DataFrame, rfm: DataFrame,
 
 
 def insight_markdown(brief: DataFrame) -> DataFrame:
-    """Key insights and operating advice in Chinese Markdown, one text per request.
+    """A short Chinese Markdown note per request that says what its figures call for.
 
-    The text is filled from the brief's figures with native string functions,
-    so it is computed where the brief rows are, one row at a time.
+    The note opens with the size of the range.  Each further line appears only when its
+    figures give reason for it: carts that are not paid for, buyers who come at another
+    hour than right after midnight, few returning users, and the categories to restock.
+    A range without events gets a note that says so, and no advice.
     """
-    labels = [BEHAVIOR_LABELS[c] for c in CODES]
-    rates = F.col("funnel_rates")
-    users = F.col("funnel_users")
-    worst = F.array_position(rates, F.array_min(rates))
-    worst_step = F.when(worst == 1, f"{labels[0]}→{labels[1]}") \
-        .when(worst == 2, f"{labels[1]}→{labels[2]}") \
-        .otherwise(f"{labels[2]}→{labels[3]}")
-    peak = F.coalesce(F.col("buy_peak").cast("string"), F.lit("无"))
-    tops = F.array_join(F.transform("top_categories", lambda c: c.cast("string")), "、")
-    text = F.concat_ws(
-        "\n",
-        F.lit("### 关键洞察"),
-        F.format_string("1. 转化环节：%s环节转化率最低，为%.2f%%；整体转化率%.2f%%（%d次购买/%d次浏览）。",
-                        worst_step, F.array_min(rates), F.col("conversion"),
-                        F.col("total_buy"), F.col("total_pv")),
-        F.concat(F.lit("2. 时段特征：购买高峰在"), peak, F.lit("点；热销品类TOP3："),
-                 F.when(F.size("top_categories") > 0, tops).otherwise(F.lit("无")), F.lit("。")),
-        F.format_string("3. 用户结构：高价值用户占比%.1f%%，共%d名活跃用户。",
-                        F.col("high_value_ratio"), F.col("total_users")),
-        F.format_string("4. 留存表现：次日留存率%.2f%%。", F.col("retention")),
-        F.lit(""),
-        F.lit("### 运营建议"),
-        F.concat(F.lit("- 转化优化：针对"), worst_step,
-                 F.lit("环节发放限时优惠券并简化流程，预期提升该环节转化率。")),
-        F.concat(F.lit("- 时段运营：在"), peak, F.lit("点前一小时定时推送优惠信息，预期提升高峰时段购买量。")),
-        F.format_string("- 用户维护：为高价值用户（占比%.1f%%）提供会员专属权益，预期提升复购率。",
-                        F.col("high_value_ratio")),
-        F.format_string("- 留存提升：对首日用户发送复购提醒与新人福利，预期将次日留存率从%.2f%%提高。",
-                        F.col("retention")),
-    )
-    step_users = F.format_string("%d→%d→%d→%d", users[0], users[1], users[2], users[3])
+    users, carts, buyers = F.col("total_users"), F.col("funnel_users")[2], F.col("funnel_users")[3]
+    unpaid = carts - buyers
+    lines = [
+        F.format_string("**%s 至 %s**：%d 人来访，共浏览 %d 次、下单 %d 次。",
+                        F.col("start_date").cast("string"), F.col("end_date").cast("string"), users,
+                        F.col("total_pv"), F.col("total_buy")),
+        F.when(unpaid > 0, F.format_string(
+            "- 加购的人比付款的人多 %d 位（%d 对 %d）。先核对这些商品的库存和运费，再决定是否降价。",
+            unpaid, carts, buyers)),
+        F.when(F.col("buy_peak").isNotNull(), F.format_string(
+            "- 下单最集中的是 %d 点。客服排班和系统维护应避开或覆盖这一小时。", F.col("buy_peak"))),
+        F.when((F.col("start_date") < F.col("end_date")) & (F.col("retention") < 50), F.format_string(
+            "- 首次来访后，第二天又来的只有 %.2f%%。可抽查首日浏览而未收藏的用户看过什么。", F.col("retention"))),
+        F.when(F.size("top_categories") > 0, F.concat(
+            F.lit("- 卖得最多的品类编号："), F.array_join(F.col("top_categories").cast("array<string>"), "、"),
+            F.lit("。补货时先看它们。"))),
+    ]
+    text = F.when(users == 0, F.lit("该日期范围内没有数据。")).otherwise(F.concat_ws("\n", *lines))
+    shown = F.array_join(F.col("funnel_users").cast("array<string>"), "→")
     return brief.select("request_id", "start_date", "end_date",
-                        step_users.alias("funnel"), text.alias("insight_markdown"))
+                        F.coalesce(shown, F.lit("")).alias("funnel"), text.alias("insight_markdown"))
