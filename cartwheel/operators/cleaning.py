@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from cartwheel.config import CODES, WINDOW_END, WINDOW_START
 from cartwheel.functions.labels import is_known, label_for
-from cartwheel.functions.time import (date_and_hour, epoch_to_time, is_calendar_epoch,
+from cartwheel.functions.time import (MAX_CALENDAR_EPOCH, date_and_hour, epoch_to_time,
                                       window_epoch_bounds)
 
 RAW_COLUMNS = ["user_id", "item_id", "category_id", "behavior_type", "timestamp"]
@@ -82,7 +82,7 @@ def drop_reason(start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
     """Expression naming the first cleaning rule that drops a raw row, or ``kept``."""
     lo, hi = window_epoch_bounds(start, end, tz)
     ts = F.col("timestamp")
-    return (F.when(ts.isNull() | ~is_calendar_epoch(ts), "no_time")
+    return (F.when(ts.isNull() | (ts > MAX_CALENDAR_EPOCH), "no_time")
             .when(ts < lo, "before_window")
             .when(ts > hi, "after_window")
             .when(F.col("user_id").isNull(), "missing_user")

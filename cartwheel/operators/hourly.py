@@ -6,7 +6,7 @@ so results are tiny and partial aggregation absorbs any skew before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartwheel.config import CODES
@@ -33,6 +33,18 @@ def hourly_matrix(ev: DataFrame, codes: tuple[str, ...] = CODES) -> DataFrame:
             .groupBy("hour").agg(*_code_counts(codes)))
 
 
+def peaks_of_matrix(rows: list[Row]) -> dict[str, int]:
+    """Busiest view and purchase hour (earliest on ties) and the hour before the latter."""
+    out = {}
+    for code in ("pv", "buy"):
+        top = max(rows, key=lambda r: (r[code], -r["hour"]), default=None)
+        if top is not None and top[code]:
+            out[f"{code}_peak"] = top["hour"]
+    if "buy_peak" in out:
+        out["push_hour"] = (out["buy_peak"] - 1) % 24
+    return out
+
+
 def hourly_counts_by_date(ev: DataFrame, codes: tuple[str, ...] = CODES) -> DataFrame:
     """Events per date, hour and known behaviour, one column per code."""
     return (ev.where(is_known(F.col("behavior_type"), codes))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def user_active_dates(ev: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def retention_curve(ev: DataFrame, max_days: int = 7) -> DataFrame:
     One pass over the bounded per-user date sets: each user's dates become day
     offsets from the first date, one aggregate per cohort counts the cohort and
     each offset, and the counts unpivot into one row per (cohort, day).  Days
-    after the end of the log simply have no activity (retention 0).
+    after the last day with an event cannot be observed and have no row.
     """
     offsets = F.transform("dates", lambda d: F.datediff(d, F.col("first_date")))
     days = user_active_dates(ev).select("first_date", F.explode(offsets).alias("day"))
@@ -68,7 +69,11 @@ def retention_curve(ev: DataFrame, max_days: int = 7) -> DataFrame:
         *[F.count_if(F.col("day") == k).alias(f"d{k}") for k in range(1, max_days + 1)])
     rows = F.explode(F.array(*[F.struct(F.lit(k).alias("day"), F.col(f"d{k}").alias("retained"))
                                for k in range(1, max_days + 1)]))
-    return (wide.select("first_date", "users", rows.alias("r"))
+    # One row per first date, so the last day seen is found over a small table.
+    reach = F.array_max(F.array(*[F.when(F.col(f"d{k}") > 0, k).otherwise(0) for k in range(1, max_days + 1)]))
+    last = F.max(F.date_add("first_date", reach)).over(Window.partitionBy(F.lit(1)))
+    return (wide.withColumn("last_date", last).select("first_date", "users", "last_date", rows.alias("r"))
+            .where(F.date_add("first_date", F.col("r.day")) <= F.col("last_date"))
             .select("first_date", F.col("r.day").cast("int").alias("day"), "users",
                     F.col("r.retained").cast("bigint").alias("retained"),
                     (F.col("r.retained") / F.col("users") * 100).alias("retention")))

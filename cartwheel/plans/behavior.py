@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartwheel.config import WINDOW_END, WINDOW_START
 from cartwheel.operators import (approx, categories, cleaning, funnel, hourly, kpis, retention,
                                  summary)
-from cartwheel.plans.common import cleaned_log, default_store, report
+from cartwheel.plans.common import cleaned_log, default_store, report, show_reports
 from cartwheel.sources.tables import EVENT_SCHEMA, RAW_SCHEMA, behavior_log
 
 
@@ -125,20 +125,22 @@ def funnel_of_stored_events(spark: SparkSession, events_path: str) -> DataFrame:
 
 
 def hourly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour x behaviour matrix; the peaks and coupon hour are reported alongside."""
-    ev = cleaned_log(spark, data_dir)
-    return hourly.hourly_matrix(ev)
+    """Hour x behaviour matrix; the peaks and coupon hour are reported alongside.
+
+    The matrix has at most 24 rows, so the peaks are read off it instead of the log.
+    """
+    matrix = hourly.hourly_matrix(cleaned_log(spark, data_dir))
+    rows = matrix.collect()
+    report("hourly", **hourly.peaks_of_matrix(rows))
+    return spark.createDataFrame(rows, matrix.schema)
 
 
 def report_peaks(ev: DataFrame) -> dict:
     """Report the view and purchase peak hours and the coupon push hour.
 
-    At most two peak rows come back to the driver.
+    At most 24 rows, one for each hour, come back to the driver.
     """
-    rows = {r["behavior_type"]: r for r in hourly.peak_hours(ev).collect()}
-    figures = {f"{code}_peak": rows[code]["peak_hour"] for code in rows}
-    if "buy" in rows:
-        figures["push_hour"] = (rows["buy"]["peak_hour"] - 1) % 24
+    figures = hourly.peaks_of_matrix(hourly.hourly_matrix(ev).collect())
     report("hourly", **figures)
     return figures
 
@@ -276,6 +278,7 @@ def main(argv: list[str] | None = None) -> None:
         cmd.add_argument("--events", default=None, help="user_behavior folder (default: current)")
         cmd.add_argument("--store", default=None, help="root of the versioned table store")
     args = parser.parse_args(argv)
+    show_reports()
     spark = build_session()
     if args.command == "clean":
         raw = spark.read.schema(RAW_SCHEMA).parquet(args.log)

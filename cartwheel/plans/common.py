@@ -40,6 +40,13 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def show_reports() -> None:
+    """Print the figures that jobs report; programs call this first."""
+    if not log.handlers:
+        log.addHandler(logging.StreamHandler())
+    log.setLevel(logging.INFO)
+
+
 def report(name: str, **figures) -> None:
     """Log a job's figures on one line."""
     log.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in figures.items()))

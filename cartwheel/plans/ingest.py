@@ -19,7 +19,7 @@ from cartwheel.config import WINDOW_END, WINDOW_START
 from cartwheel.functions.time import window_epoch_bounds
 from cartwheel.operators.cleaning import EVENT_COLUMNS, add_time_columns, label_behavior
 from cartwheel.plans.behavior import read_events
-from cartwheel.plans.common import default_store, report
+from cartwheel.plans.common import default_store, report, show_reports
 from cartwheel.sources.logs import first_lines, parse_lines, parse_lines_with_status
 from cartwheel.sources.tables import log_lines
 
@@ -117,6 +117,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--end", type=_dt.date.fromisoformat, default=WINDOW_END)
     parser.add_argument("--tz", default="UTC")
     args = parser.parse_args(argv)
+    show_reports()
     from cartwheel.session import build_session
     spark = build_session()
     events, quarantine = ingest_lines(spark, spark.read.parquet(args.lines), args.store,

@@ -11,19 +11,24 @@ from __future__ import annotations
 import argparse
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.config import AS_OF, SEGMENT_ACTIONS, WINDOW_END, WINDOW_START
 from cartwheel.operators import rfm, summary
 from cartwheel.plans.behavior import write_events
-from cartwheel.plans.common import cleaned_log, default_store, materialize, report
-from cartwheel.sources.tables import SUMMARY_SCHEMA, stored_user_summary
+from cartwheel.plans.common import cleaned_log, default_store, materialize, report, show_reports
+from cartwheel.sources.tables import SUMMARY_SCHEMA, stored_user_summary, table_exists
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_user_summary(spark, data_dir)
 
 
+def _stored_if_any(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    return _stored(spark, data_dir) if table_exists(spark, data_dir, "stored_user_summary") else None
+
+
 def score_users(spark: SparkSession, summary_df: DataFrame, as_of: _dt.date = AS_OF,
                 mode: str = "literal", store_root: str | None = None) -> DataFrame:
     """Score users, replace ``user_rfm`` with the result and report segment figures.
@@ -127,13 +132,17 @@ def refresh_summary(spark: SparkSession, ev: DataFrame, stored: DataFrame | None
     """
     if stored is None:
         stored = spark.createDataFrame([], SUMMARY_SCHEMA)
-    merged = summary.upsert_summary(stored, summary.user_summary(ev))
-    return default_store(spark, store_root).write("user_summary", merged)
+    seen = Observation("user_summary")
+    merged = summary.upsert_summary(stored, summary.user_summary(ev)).observe(
+        seen, F.count(F.lit(1)).alias("users"))
+    path = default_store(spark, store_root).write("user_summary", merged)
+    report("user_summary", path=path, **seen.get)
+    return path
 
 
 def refresh_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the summary from the cleaned log and upsert it into the stored one."""
-    path = refresh_summary(spark, cleaned_log(spark, data_dir), _stored(spark, data_dir))
+    path = refresh_summary(spark, cleaned_log(spark, data_dir), _stored_if_any(spark, data_dir))
     return spark.read.parquet(path).select(*summary.SUMMARY_COLUMNS)
 
 
@@ -150,9 +159,8 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     a lost executor recomputes from the last written table, not from the log.
     """
     events = write_events(spark, cleaned_log(spark, data_dir))
-    path = refresh_summary(spark, events, _stored(spark, data_dir))
+    path = refresh_summary(spark, events, _stored_if_any(spark, data_dir))
     merged = spark.read.parquet(path)
-    report("user_summary", path=path)
     return score_users(spark, merged, AS_OF, "literal")
 
 
@@ -163,6 +171,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", type=_dt.date.fromisoformat, default=AS_OF)
     parser.add_argument("--mode", choices=["literal", "corrected"], default="literal")
     args = parser.parse_args(argv)
+    show_reports()
     from cartwheel.session import build_session
     spark = build_session()
     scored = score_users(spark, spark.read.parquet(args.summary), args.as_of, args.mode,

@@ -1,7 +1,7 @@
 -- Every raw row by the first cleaning rule that drops it, or kept.
 WITH r AS (
     SELECT CASE
-        WHEN "timestamp" IS NULL OR "timestamp" > 253402300799 OR "timestamp" < -62135596800 THEN 'no_time'
+        WHEN "timestamp" IS NULL OR "timestamp" > 253402300799 THEN 'no_time'
         WHEN "timestamp" < 1511568000 THEN 'before_window'
         WHEN "timestamp" > 1512345599 THEN 'after_window'
         WHEN user_id IS NULL THEN 'missing_user'

@@ -69,6 +69,12 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a table is stored in ``folder``, on any file system Spark can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def behavior_log(spark: SparkSession, folder: str) -> DataFrame:
     """The raw event log with its five declared columns."""
     return read_table(spark, folder, "behavior_log", RAW_SCHEMA)
