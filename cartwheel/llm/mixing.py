@@ -9,6 +9,7 @@ its share at any point of the mix.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -71,10 +72,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_char
     spark = docs.sparkSession
     added = ["block", "release", "deadline", "slot"]
     docs = docs.drop(*added)
-    # Each source is numbered in slices, so that a large source is not one task's work.
+    # Each source is numbered in slices, so that a large source is not one task's work:
+    # as many slices as a slice of a source that holds everything has documents.
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
     order = F.xxhash64("doc_id", "text")
-    slices = max(1, docs.count() // 20_000) * 4
+    slices = math.isqrt(docs.count()) + 1
     here = docs.select("*", size.alias("_size"), order.alias("_order"), F.pmod(order, F.lit(slices)).alias("_slice"))
     before = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (here.groupBy("source", "_slice").agg(F.sum("_size").alias("n"))
