@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: So many of the latest words, up to this length, are remembered, and as many before them.
-REMEMBERED, LONGEST_WORD = 400_000, 40
+REMEMBERED, LONGEST_WORD = 250_000, 40
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 
 
