@@ -231,8 +231,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, num: int = 80, den: int = 10
 def _across(wide: DataFrame, members: DataFrame, links: DataFrame, num: int, den: int) -> DataFrame:
     """Links between blocks of the groups that are too large for one block.
 
-    First each block meets the ``LEADERS`` classes of its group with the lowest hash, which
-    connects most of a group of near copies.  Then only classes outside the group's largest
+    First each block meets up to four classes that stand for the whole group, which connects
+    most of a group of near copies.  Then only classes outside the group's largest
     component are compared with the whole group: any link still missing has one of them.
     """
     spark = wide.sparkSession
