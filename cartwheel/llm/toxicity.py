@@ -2,8 +2,9 @@
 
 Two zstandard dictionaries are trained, one on ordinary text and one that adds what is
 typical of toxic text.  A passage in which toxic wording occurs compresses better with the
-second.  Every text is cut into windows of a few words, and the gains of its windows give a
-score, calibrated on labelled documents.
+second.  Every text is cut into windows of two words, and the gains of its windows give a
+score, calibrated on labelled documents: toxic documents have many windows with a gain for
+their length, while others have one now and then.
 """
 
 from __future__ import annotations
@@ -21,7 +22,13 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.labelled import labelled_sample, logistic
 
-WINDOW = 8
+WINDOW = 2
+#: Each window follows so many bytes of ordinary text.  They compress alike with both
+#: dictionaries and keep the compressor from storing a short window as it is.
+LEAD = 60
+#: Windows are counted by whether they save so many bytes.
+STEPS = (1, 2, 3, 4, 6, 8)
+FEATURES = 4 + 2 * len(STEPS)
 #: A piece of wording is typical if it occurs in so many toxic documents at least, and is
 #: so many times as frequent there.
 SUPPORT, RATIO, EVIDENCE = 5, 10, 20
@@ -66,8 +73,8 @@ def dictionaries(sample: list[tuple[str, int]]) -> tuple[bytes, bytes]:
 @lru_cache(maxsize=8)
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     params = zstandard.ZstdCompressionParameters(
-        window_log=15, chain_log=14, hash_log=13, search_log=4, min_match=4, target_length=64,
-        strategy=zstandard.STRATEGY_LAZY, write_content_size=False, write_checksum=False, write_dict_id=False)
+        window_log=17, chain_log=15, hash_log=15, search_log=5, min_match=4, target_length=64,
+        strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False)
     if len(content) < 8:
         return zstandard.ZstdCompressor(compression_params=params)
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -75,26 +82,29 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=known, compression_params=params)
 
 
-def gains(text: str, ordinary: bytes, toxic: bytes) -> tuple[float, ...]:
-    """Bytes saved by the toxic dictionary: most in a window, in the best three, on average."""
+def gains(text: str, ordinary: bytes, toxic: bytes) -> list[float]:
+    """What the toxic dictionary saves in a text's windows.
+
+    The most bytes in a window, in the best three and on average, large gains on average,
+    and for each of ``STEPS`` the share of windows that reach it and their number up to three.
+    """
     words = text.lower().encode().split()
     plain, other = _compressor(ordinary).compress, _compressor(toxic).compress
-    saved = []
-    for k in range(0, len(words), WINDOW):
-        window = b" " + b" ".join(words[k:k + WINDOW])
-        saved.append(len(plain(window)) - len(other(window)))
-    if not saved:
-        return 0.0, 0.0, 0.0, 0.0
-    saved.sort(reverse=True)
-    return saved[0], sum(saved[:3]), sum(saved) / len(saved), sum(s for s in saved if s > 4) / len(saved)
+    lead = ordinary[-LEAD:] + b" "
+    windows = (lead + b" ".join(words[k:k + WINDOW]) + b" " for k in range(0, len(words), WINDOW))
+    saved = np.sort(np.array([len(plain(w)) - len(other(w)) for w in windows], float))[::-1]
+    n = len(saved)
+    reach = [int((saved >= step).sum()) for step in STEPS]
+    most = [saved[0], saved[:3].sum(), saved.mean(), saved[saved > 4].sum() / n] if n else [0.0] * 4
+    return [*most, *(np.log((r + 0.3) / (n + 3)) for r in reach), *(min(r, 3) for r in reach)]
 
 
 def train(sample: list[tuple[str, int]]) -> Model:
     """Fit dictionaries and calibration; each half is scored with the other half's dictionaries."""
     y = np.array([v for _, v in sample], float)
     if not 0 < y.sum() < len(y):
-        return Model(b"", b"", (0.0, 0.0, 0.0, 0.0, 10.0 if y.sum() else -10.0))
-    x = np.zeros((len(sample), 4))
+        return Model(b"", b"", (0.0,) * FEATURES + (10.0 if y.sum() else -10.0,))
+    x = np.zeros((len(sample), FEATURES))
     for half in (0, 1):
         pair = dictionaries(sample[half::2])
         x[1 - half::2] = [gains(t, *pair) for t, _ in sample[1 - half::2]]
@@ -103,9 +113,9 @@ def train(sample: list[tuple[str, int]]) -> Model:
 
 def score(texts: list[str], model: Model) -> np.ndarray:
     """Chance of each text to be toxic, 0 to 1."""
-    x = np.array([gains(t, model.ordinary, model.toxic) for t in texts], float).reshape(-1, 4)
+    x = np.array([gains(t, model.ordinary, model.toxic) for t in texts], float).reshape(-1, FEATURES)
     w = np.array(model.weights)
-    return 1 / (1 + np.exp(-np.clip(x @ w[:4] + w[4], -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = 5000) -> Model:
