@@ -2,7 +2,8 @@
 
 Two zstandard dictionaries are trained, one on ordinary text and one that adds what is
 typical of toxic text.  A passage in which toxic wording occurs compresses better with the
-second.  Every text is cut into windows of two words, and the gains of its windows give a
+second.  Every text is cut into windows of twelve words; those that compress differently are
+cut into windows of two words to count the places.  The gains of all windows give a
 score, calibrated on labelled documents: toxic documents have many windows with a gain for
 their length, while others have one now and then.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.labelled import labelled_sample, logistic
 
-WINDOW = 2
+WIDE, NARROW = 12, 2
 #: Each window follows so many bytes of ordinary text.  They compress alike with both
 #: dictionaries and keep the compressor from storing a short window as it is.
 LEAD = 60
@@ -83,7 +84,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def gains(text: str, ordinary: bytes, toxic: bytes) -> list[float]:
-    """What the toxic dictionary saves in a text's windows.
+    """What the toxic dictionary saves in a text's windows of two words.
 
     The most bytes in a window, in the best three and on average, large gains on average,
     and for each of ``STEPS`` the share of windows that reach it and their number up to three.
@@ -91,9 +92,16 @@ def gains(text: str, ordinary: bytes, toxic: bytes) -> list[float]:
     words = text.lower().encode().split()
     plain, other = _compressor(ordinary).compress, _compressor(toxic).compress
     lead = ordinary[-LEAD:] + b" "
-    windows = (lead + b" ".join(words[k:k + WINDOW]) + b" " for k in range(0, len(words), WINDOW))
-    saved = np.sort(np.array([len(plain(w)) - len(other(w)) for w in windows], float))[::-1]
-    n = len(saved)
+
+    def gain(start: int, size: int) -> int:
+        window = lead + b" ".join(words[start:start + size]) + b" "
+        return len(plain(window)) - len(other(window))
+    found = [gain(at, NARROW) for k in range(0, len(words), WIDE) if gain(k, WIDE)
+             for at in range(k, min(k + WIDE, len(words)), NARROW)]
+    n = -(-len(words) // NARROW)
+    saved = np.zeros(n)
+    saved[:len(found)] = found
+    saved = np.sort(saved)[::-1]
     reach = [int((saved >= step).sum()) for step in STEPS]
     most = [saved[0], saved[:3].sum(), saved.mean(), saved[saved > 4].sum() / n] if n else [0.0] * 4
     return [*most, *(np.log((r + 0.3) / (n + 3)) for r in reach), *(min(r, 3) for r in reach)]
