@@ -64,14 +64,6 @@ def clean_events(raw: DataFrame, start: _dt.date = WINDOW_START, end: _dt.date =
     return kept.select(*RAW_COLUMNS, *[expr.alias(name) for name, expr in derived.items()])
 
 
-def filter_dates(ev: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Cleaned events dated start..end; an empty range (start after end) gives none.
-
-    On a table partitioned by ``date`` this prunes partitions.
-    """
-    return ev.where(F.col("date").between(F.lit(start), F.lit(end)))
-
-
 def filter_behavior(ev: DataFrame, code: str) -> DataFrame:
     """Events with exactly this code (case and spaces count)."""
     return ev.where(F.col("behavior_type") == code)

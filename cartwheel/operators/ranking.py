@@ -40,12 +40,13 @@ def with_min_rank(df: DataFrame, value: str, ascending: bool, rank_col: str,
                   fraction_col: str | None = None) -> DataFrame:
     """Add the global minimum rank of ``value`` (and rank / largest rank).
 
-    The histogram join is left to the planner: adaptive execution broadcasts
-    the histogram when its measured size is small, and sort-merges otherwise.
+    The histogram has one row per distinct value, not per row of ``df``, so it
+    is broadcast: a value that most rows share never gathers them in one task.
+    Use it for values with few distinct ones, such as days and counts.
     """
     hist = rank_histogram(df, value, ascending).select(
         value, F.col("rank").alias(rank_col), "max_rank")
-    out = df.join(hist, value, "left")
+    out = df.join(F.broadcast(hist), value, "left")
     if fraction_col:
         out = out.withColumn(fraction_col, F.col(rank_col) / F.col("max_rank"))
     return out.drop("max_rank")

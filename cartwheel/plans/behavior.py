@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cartwheel.config import WINDOW_END, WINDOW_START
 from cartwheel.operators import (approx, categories, cleaning, funnel, hourly, kpis, retention,
                                  summary)
-from cartwheel.plans.common import cleaned_log, default_store, report, show_reports
+from cartwheel.plans.common import (cleaned_log, default_store, report, show_reports,
+                                    write_by_date)
+from cartwheel.sources.logs import scan_csv
 from cartwheel.sources.tables import EVENT_SCHEMA, RAW_SCHEMA, behavior_log
 
 
@@ -31,20 +33,22 @@ def write_events(spark: SparkSession, ev: DataFrame, store_root: str | None = No
     observed = ev.observe(obs, F.count(F.lit(1)).alias("cleaned"),
                           *[F.count_if(code == c).alias(c) for c in ("pv", "fav", "cart", "buy")])
     store = default_store(spark, store_root)
-    path = store.write("user_behavior", observed, partition_by=["date"])
+    path = write_by_date(store, "user_behavior", observed)
     report("user_behavior", path=path, **obs.get)
     return read_events(spark, path)
 
 
 def read_events(spark: SparkSession, path: str, start: _dt.date | None = None,
                 end: _dt.date | None = None) -> DataFrame:
-    """A stored ``user_behavior`` version, optionally only dates start..end.
+    """A stored ``user_behavior`` version, optionally only dates from start on, up to end, or both.
 
     The date filter prunes partitions: only the folders of those dates are read.
     """
     df = spark.read.schema(EVENT_SCHEMA).parquet(path)
-    if start is not None and end is not None:
-        df = cleaning.filter_dates(df, start, end)
+    if start is not None:
+        df = df.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col("date") <= F.lit(end))
     return df.select(*cleaning.EVENT_COLUMNS)
 
 
@@ -268,7 +272,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean the event log and report on it.")
     sub = parser.add_subparsers(dest="command", required=True)
     clean = sub.add_parser("clean", help="clean a raw log table into user_behavior")
-    clean.add_argument("--log", required=True, help="raw log table (Parquet)")
+    log = clean.add_mutually_exclusive_group(required=True)
+    log.add_argument("--log", help="raw log table (Parquet)")
+    log.add_argument("--csv", help="headerless five-field CSV file or folder of such files")
     clean.add_argument("--store", default=None, help="root of the versioned table store")
     clean.add_argument("--start", type=_dt.date.fromisoformat, default=WINDOW_START)
     clean.add_argument("--end", type=_dt.date.fromisoformat, default=WINDOW_END)
@@ -277,17 +283,19 @@ def main(argv: list[str] | None = None) -> None:
         cmd = sub.add_parser(name, help=f"{name} report over a stored user_behavior table")
         cmd.add_argument("--events", default=None, help="user_behavior folder (default: current)")
         cmd.add_argument("--store", default=None, help="root of the versioned table store")
+        cmd.add_argument("--start", type=_dt.date.fromisoformat, help="first date to read")
+        cmd.add_argument("--end", type=_dt.date.fromisoformat, help="last date to read")
     args = parser.parse_args(argv)
     show_reports()
     spark = build_session()
     if args.command == "clean":
-        raw = spark.read.schema(RAW_SCHEMA).parquet(args.log)
+        raw = scan_csv(spark, args.csv) if args.csv else spark.read.schema(RAW_SCHEMA).parquet(args.log)
         write_events(spark, cleaning.clean_events(raw, args.start, args.end, args.tz), args.store)
         return
     events = args.events or default_store(spark, args.store).current("user_behavior")
     if events is None:
         raise SystemExit("no user_behavior table yet; run the clean command first")
-    ev = read_events(spark, events)
+    ev = read_events(spark, events, args.start, args.end)
     if args.command == "funnel":
         funnel.funnel_analysis(ev).orderBy("step_no").show(truncate=False)
     else:

@@ -28,6 +28,16 @@ def cleaned_log(spark: SparkSession, data_dir: str, start: _dt.date = WINDOW_STA
     return clean_events(behavior_log(spark, data_dir), start, end, tz)
 
 
+def write_by_date(store: TableStore, name: str, events: DataFrame) -> str:
+    """Write events as a new version partitioned by date; returns its path.
+
+    Without the rebalancing every task would write a file for every date.  With
+    it the files of a date follow its size, and a large date is split over
+    several tasks.
+    """
+    return store.write(name, events.hint("rebalance", "date"), partition_by=["date"])
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate that later steps read more than once, and read it back.
 

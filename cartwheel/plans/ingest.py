@@ -11,7 +11,6 @@ from __future__ import annotations
 import argparse
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from cartwheel.config import WINDOW_END, WINDOW_START
 from cartwheel.functions.time import window_epoch_bounds
 from cartwheel.operators.cleaning import EVENT_COLUMNS, add_time_columns, label_behavior
 from cartwheel.plans.behavior import read_events
-from cartwheel.plans.common import default_store, report, show_reports
+from cartwheel.plans.common import default_store, report, show_reports, write_by_date
 from cartwheel.sources.logs import first_lines, parse_lines, parse_lines_with_status
 from cartwheel.sources.tables import log_lines
 
@@ -67,24 +66,20 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store_root: str | None =
     """Parse and validate lines; keep accepted events and quarantine the rest.
 
     Writes new versions of ``user_behavior`` (partitioned by date) and
-    ``quarantine``; reports raw, cleaned and user counts.  The classified lines
-    are persisted so both writes share one parse; a lost block is recomputed.
-    Returns the paths of the two written versions.
+    ``quarantine``; reports raw, cleaned and user counts.  Each write reads and
+    parses the lines itself and counts its rows on the way, so nothing of the
+    size of the log is kept in memory or on local disks.  Returns the paths of the two written versions.
     """
-    classified = classify_lines(lines, start, end, tz).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        obs = Observation("ingest")
-        events = accepted_events(classified, tz).observe(
-            obs, F.count(F.lit(1)).alias("cleaned"))
-        store = default_store(spark, store_root)
-        events_path = store.write("user_behavior", events.drop("file_name", "line_no"),
-                                  partition_by=["date"])
-        quarantine_path = store.write("quarantine", quarantined(classified))
-        raw = classified.count()
-        users = spark.read.parquet(events_path).select("user_id").distinct().count()
-        report("ingest", raw=raw, users=users, **obs.get)
-    finally:
-        classified.unpersist()
+    classified = classify_lines(lines, start, end, tz)
+    kept, rejected = Observation("kept"), Observation("rejected")
+    rows = F.count(F.lit(1)).alias("rows")
+    store = default_store(spark, store_root)
+    events = accepted_events(classified, tz).drop("file_name", "line_no").observe(kept, rows)
+    events_path = write_by_date(store, "user_behavior", events)
+    quarantine_path = store.write("quarantine", quarantined(classified).observe(rejected, rows))
+    cleaned = kept.get["rows"]
+    users = spark.read.parquet(events_path).select("user_id").distinct().count()
+    report("ingest", raw=cleaned + rejected.get["rows"], users=users, cleaned=cleaned)
     return events_path, quarantine_path
 
 
