@@ -8,7 +8,7 @@ for every line it cannot use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,33 +23,40 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def _first_rows(rows: DataFrame, file: str, block: str, order: Column, n: int) -> DataFrame:
+    """The first ``n`` rows by ``file``, ``block`` and, within a block, ``order``.
+
+    Rows are counted per block.  The cut is a prefix, so the block it falls in and
+    the rows to take from it say it all: this one row comes back to the driver.
+    Blocks before it are only filtered, and just that block's rows are numbered.
+    """
+    running = Window.orderBy(file, block)
+    counts = rows.groupBy(file, block).agg(F.count(F.lit(1)).alias("_rows"))
+    last = (counts.withColumn("_before", F.sum("_rows").over(running) - F.col("_rows"))
+            .where(F.col("_before") < n).orderBy(F.desc("_before")).first())
+    if last is None:
+        return rows.limit(0)
+    before = (F.col(file) < last[file]) | ((F.col(file) == last[file]) & (F.col(block) < last[block]))
+    inside = (F.col(file) == last[file]) & (F.col(block) == last[block])
+    take = n - last["_before"]
+    if take >= last["_rows"]:
+        return rows.where(before | inside)
+    numbered = rows.where(inside).withColumn("_order", order).withColumn(
+        "_pos", F.row_number().over(Window.partitionBy(file, block).orderBy("_order")))
+    return rows.where(before).unionByName(numbered.where(F.col("_pos") <= take).drop("_order", "_pos"))
+
+
 def first_csv_rows(spark: SparkSession, path: str, n: int = 1_000_000) -> DataFrame:
     """The first ``n`` rows of headerless CSV log files in file order, before cleaning.
 
     File order is the file path, then the position in the file.  Each input
     split (a byte range of one file) is read front to back by one task, so
-    ``monotonically_increasing_id`` follows line order within a split.  Rows are
-    counted per split, and only the rows of splits before the cut (at most
-    ``n`` plus one split) are numbered within their split, never the whole input.
+    ``monotonically_increasing_id`` follows line order within a split.
     """
-    if n <= 0:
-        return scan_csv(spark, path).limit(0)
     rows = scan_csv(spark, path).select(
         "*", F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"))
-    per_split = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (per_split
-           .withColumn("_before", F.coalesce(F.sum("_rows").over(running), F.lit(0)))
-           .where(F.col("_before") < n)
-           .select("_file", "_block", "_rows",
-                   F.least(F.col("_rows"), F.lit(n) - F.col("_before")).alias("_take")))
-    within = Window.partitionBy("_file", "_block").orderBy("_seq")
-    kept = (rows.join(cut.drop("_rows"), ["_file", "_block"], "inner")
-            .withColumn("_pos", F.row_number().over(within))
-            .where(F.col("_pos") <= F.col("_take")))
-    return kept.select(*[f.name for f in RAW_SCHEMA.fields])
+        F.col("_metadata.file_block_start").alias("_block"))
+    return _first_rows(rows, "_file", "_block", F.monotonically_increasing_id(), n).drop("_file", "_block")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -95,24 +102,9 @@ def first_lines(lines: DataFrame, n: int = 1_000_000, block: int = LINE_BLOCK) -
     """The first ``n`` lines in file order (file_name, then line_no), all kept.
 
     A global sort-and-limit would funnel every task's top ``n`` rows into one
-    task.  Instead count lines per file and block of ``block`` line numbers (a
-    small table), find with a running sum over those counts how many lines of
-    each block fall inside the first ``n``, and keep the blocks before the cut.
-    Only those lines are numbered, within their block; since a file's line
-    numbers are unique, no block holds more than ``block`` lines, even when one
-    file holds a large share of all lines.
+    task.  Here at most the lines of one block of ``block`` line numbers are
+    ordered, however large a file is.  Lines need a file name and a number.
     """
-    if n <= 0:
-        return lines.limit(0)
-    blocked = lines.withColumn("_block", F.floor(F.col("line_no") / F.lit(block)))
-    per_block = blocked.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
-    running = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (per_block
-           .withColumn("_before", F.coalesce(F.sum("_lines").over(running), F.lit(0)))
-           .where(F.col("_before") < n)
-           .select("file_name", "_block",
-                   F.least(F.col("_lines"), F.lit(n) - F.col("_before")).alias("_take")))
-    within = Window.partitionBy("file_name", "_block").orderBy("line_no")
-    return (blocked.join(cut, ["file_name", "_block"], "inner")
-            .withColumn("_pos", F.row_number().over(within))
-            .where(F.col("_pos") <= F.col("_take")).drop("_pos", "_take", "_block"))
+    known = lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull())
+    blocked = known.withColumn("_block", F.floor(F.col("line_no") / F.lit(block)))
+    return _first_rows(blocked, "file_name", "_block", F.col("line_no"), n).drop("_block")

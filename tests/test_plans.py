@@ -94,3 +94,13 @@ def test_first_rows_read_the_lines_at_most_twice(spark, data_dir):
     plan = _plan(ingest.first_log_rows(spark, data_dir))
     assert plan.count("log_lines.parquet") <= 2
     assert "TakeOrderedAndProject" not in plan
+
+
+def test_first_rows_shuffle_only_the_block_of_the_cut(spark, data_dir):
+    from cartwheel.sources.logs import first_lines
+    from cartwheel.sources.tables import log_lines
+    lines = log_lines(spark, data_dir)
+    assert "Exchange" not in _plan(first_lines(lines, 10**9))
+    cut = first_lines(lines, 1500, block=100)
+    plan = _plan(cut)
+    assert cut.count() == 1500 and plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
