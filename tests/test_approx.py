@@ -61,3 +61,16 @@ def test_estimate_stays_within_bound_above_the_sketch_size(spark):
     assert abs(est - 300_000) <= 0.02 * 300_000
     again = df.repartition(7).agg(approx.approx_distinct("user_id").alias("n")).first()["n"]
     assert again == est
+
+
+def test_rfm_scores_equal_ranks_over_all_users(spark, data_root):
+    from cartwheel.operators.rfm import rfm_values
+    from cartwheel.plans import segments
+    from cartwheel.sources.tables import stored_user_summary
+    folder = os.path.join(data_root, "sf0.001")
+    users = rfm_values(stored_user_summary(spark, folder)).select("user_id", "R", "F").toPandas()
+    r = users["R"].rank(method="min").astype(int)
+    f = users["F"].rank(method="min", ascending=False).astype(int)
+    r_score, f_score = 6 - -(-5 * r // r.max()), -(-5 * f // f.max())
+    got = segments.approx_rfm_scores(spark, folder).select("user_id", "R_score", "F_score", "M_score")
+    assert sorted(map(tuple, got.collect())) == sorted(zip(users["user_id"], r_score, f_score, f_score))
