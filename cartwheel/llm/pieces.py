@@ -12,6 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: So many of the latest words, up to this length, are remembered, and as many before them.
 REMEMBERED, LONGEST_WORD = 250_000, 40
@@ -129,10 +131,11 @@ def codec(vocabulary: Vocabulary) -> Codec:
     return Codec(vocabulary)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, ids, n_tokens, restored`` of every row; ``restored`` tells that decoding gives the text back.
 
-    Null and empty texts have no ids.  Repeated rows stay; other columns are not read.
+    Null and empty texts have no ids.  Repeated rows stay; of the other columns only those in
+    ``keep`` are read, and follow the four.
     """
     def run(batches):
         own = codec(vocabulary)
@@ -144,10 +147,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
-                     pa.array(np.diff(ends)), pa.array([own.decode(i) == t for i, t in zip(ids, texts)])],
-                    ["doc_id", "ids", "n_tokens", "restored"])
-    return (docs.selectExpr("cast(doc_id as long) doc_id", "text")
-            .mapInArrow(run, "doc_id long, ids array<int>, n_tokens int, restored boolean"))
+                     pa.array(np.diff(ends)), pa.array([own.decode(i) == t for i, t in zip(ids, texts)]),
+                     *part.columns[2:]],
+                    ["doc_id", "ids", "n_tokens", "restored", *keep])
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    out = StructType.fromDDL("doc_id long, ids array<int>, n_tokens int, restored boolean")
+    return rows.mapInArrow(run, StructType([*out.fields, *rows.schema.fields[2:]]))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
