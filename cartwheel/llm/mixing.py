@@ -10,44 +10,39 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def shares(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """Weights as whole slots out of ``period``: at least one each, largest remainders first."""
-    if len(weights) > period or any(not w > 0 for w in weights.values()):
-        raise ValueError("weights must be positive and no more than the slots of a period")
-    total = sum(Fraction(w) for w in weights.values())
-    exact = {s: Fraction(w) / total * period for s, w in weights.items()}
-    out = {s: max(1, int(x)) for s, x in exact.items()}
-    rest = period - sum(out.values())
-    order = sorted(out, key=lambda s: (out[s] - exact[s], str(s)), reverse=rest < 0)
-    while rest:
-        for s in order:
-            if rest and (rest > 0 or out[s] > 1):
-                out[s] += 1 if rest > 0 else -1
-                rest -= 1 if rest > 0 else -1
-    return out
+def schedule(weights: Mapping[str | None, float],
+             blocks: Mapping[str | None, int]) -> Iterator[tuple[str | None, int, int, int, int]]:
+    """``source, block, release, deadline, slot`` of so many blocks of each source, by slot.
 
-
-def schedule(slots: Mapping[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
-    """``source, block, release, deadline, slot`` of one period; the next periods repeat it."""
-    period = sum(slots.values())
-    jobs = sorted(((k * period // n, -(-(k + 1) * period // n), i, k) for i, n in enumerate(slots.values())
-                   for k in range(n)), reverse=True)
-    names, out, ready = list(slots), [], []
-    for slot in range(period):
-        while jobs and jobs[-1][0] <= slot:
-            release, deadline, i, k = jobs.pop()
-            heapq.heappush(ready, (deadline, i, k, release))
+    Weights count by their exact ratios, so that no error adds up over a long mix.
+    """
+    if any(not w > 0 for w in weights.values()):
+        raise ValueError("weights must be positive")
+    total = sum(map(Fraction, weights.values()))
+    names = [s for s in weights if blocks.get(s)]
+    every = [(total / Fraction(weights[s])).as_integer_ratio() for s in names]
+    waiting, ready, slot = [(0, i, 0) for i in range(len(names))], [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, i, k = heapq.heappop(waiting)
+            slots, per = every[i]
+            heapq.heappush(ready, (-(-(k + 1) * slots // per), i, k, release))
+            if k + 1 < blocks[names[i]]:
+                heapq.heappush(waiting, ((k + 1) * slots // per, i, k + 1))
         deadline, i, k, release = heapq.heappop(ready)
-        out.append((names[i], k, release, deadline, slot))
-    return out
+        yield names[i], k, release, deadline, slot
+        slot += 1
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict[str | None, float]:
@@ -59,15 +54,15 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict[str | None, fl
     return {s: float(n) ** power for s, n in sorted(sizes.collect(), key=str)}
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_chars: int = 100_000,
-                period: int = 1000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_chars: int = 100_000) -> DataFrame:
     """``docs`` with ``block, release, deadline, slot``; the mix is the order of ``slot``.
 
     A block holds the documents of a source that start within the same ``block_chars``
     characters of it.  Every document has its place: once a source is used up, the others go
     on among themselves at the same ratios.  Documents of sources without a weight get null.
     A null source is a source of its own, a null text an empty one, and repeated rows stay.
-    Columns of ``docs`` with the added names are replaced.
+    Columns of ``docs`` with the added names are replaced.  The driver plans the mix and holds
+    a row for each block: 300,000 for 30 GB of text.
     """
     spark = docs.sparkSession
     added = ["block", "release", "deadline", "slot"]
@@ -76,7 +71,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_char
     # as many slices as a slice of a source that holds everything has documents.
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
     order = F.xxhash64("doc_id", "text")
-    slices = math.isqrt(docs.count()) + 1
+    sizes = docs.groupBy("source").agg(F.sum(size).alias("chars"), F.count("*").alias("docs")).collect()
+    slices = math.isqrt(sum(r.docs for r in sizes)) + 1
     here = docs.select("*", size.alias("_size"), order.alias("_order"), F.pmod(order, F.lit(slices)).alias("_slice"))
     before = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (here.groupBy("source", "_slice").agg(F.sum("_size").alias("n"))
@@ -86,16 +82,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_char
     placed = (here.withColumn("_start", F.sum("_size").over(within) - F.col("_size"))
               .join(offsets, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_slice") == F.col("_in")))
               .withColumn("block", F.floor((F.col("_start") + F.col("_offset")) / block_chars)))
-    slots = shares(weights, period) if weights else {}
-    plan = spark.createDataFrame([(*row, slots[row[0]]) for row in schedule(slots)],
-                                 "_name string, _k long, _release long, _deadline long, _slot long, _share long")
-    share = spark.createDataFrame(list(slots.items()), "_source string, _blocks long")
-    # Both tables have at most one row for each slot of a period.
-    placed = placed.join(F.broadcast(share), F.col("source").eqNullSafe(F.col("_source")), "left")
+    blocks = {r.source: (r.chars - 1) // block_chars + 1 for r in sizes}
+    names = ["_name", "_k", "_release", "_deadline", "_slot"]
+    types = [pa.string(), *[pa.int64()] * 4]
+    rows = list(schedule(weights, blocks))
+    plan = spark.createDataFrame(pa.table([pa.array([r[c] for r in rows], kind) for c, kind in enumerate(types)], names))
     placed = placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_name"))
-                         & (F.col("block") % F.col("_blocks") == F.col("_k")), "left")
-    turn = F.floor(F.col("block") / F.col("_blocks")) * period
-    return placed.select(*docs.columns, "block", *((turn + F.col(f"_{c}")).alias(c) for c in added[1:]))
+                         & (F.col("block") == F.col("_k")), "left")
+    return placed.select(*docs.columns, "block", *(F.col(f"_{c}").alias(c) for c in added[1:]))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float], **options) -> DataFrame:
