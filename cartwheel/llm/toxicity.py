@@ -2,8 +2,7 @@
 
 Two zstandard dictionaries are trained, one on ordinary text and one that adds what is
 typical of toxic text.  A passage in which toxic wording occurs compresses better with the
-second.  Every text is cut into windows of twelve words; those that compress differently are
-cut into windows of two words to count the places.  The gains of all windows give a
+second.  Every text is cut into windows of two words, and the gains of its windows give a
 score, calibrated on labelled documents: toxic documents have many windows with a gain for
 their length, while others have one now and then.
 """
@@ -23,7 +22,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.labelled import labelled_sample, logistic
 
-WIDE, NARROW = 12, 2
+WINDOW = 2
+#: The compressor takes over so many bytes at least from what it knows.
+MATCH = 4
 #: Each window follows so many bytes of ordinary text.  They compress alike with both
 #: dictionaries and keep the compressor from storing a short window as it is.
 LEAD = 60
@@ -74,7 +75,7 @@ def dictionaries(sample: list[tuple[str, int]]) -> tuple[bytes, bytes]:
 @lru_cache(maxsize=8)
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     params = zstandard.ZstdCompressionParameters(
-        window_log=17, chain_log=15, hash_log=15, search_log=5, min_match=4, target_length=64,
+        window_log=17, chain_log=15, hash_log=15, search_log=5, min_match=MATCH, target_length=64,
         strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False)
     if len(content) < 8:
         return zstandard.ZstdCompressor(compression_params=params)
@@ -83,25 +84,47 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=known, compression_params=params)
 
 
-def gains(text: str, ordinary: bytes, toxic: bytes) -> list[float]:
-    """What the toxic dictionary saves in a text's windows of two words.
+def _slots(text: bytes) -> np.ndarray:
+    """A slot in a table of 2^20 for each ``MATCH`` bytes in a row."""
+    rows = np.ndarray(max(len(text) - MATCH + 1, 0), "<u4", text, strides=(1,))
+    return rows * np.uint32(2654435761) >> np.uint32(12)
 
-    The most bytes in a window, in the best three and on average, large gains on average,
-    and for each of ``STEPS`` the share of windows that reach it and their number up to three.
+
+@lru_cache(maxsize=8)
+def _telling(ordinary: bytes, toxic: bytes) -> np.ndarray:
+    """The slots of what only the toxic dictionary holds."""
+    table = np.zeros(1 << 20, bool)
+    table[_slots(toxic[:len(toxic) - len(ordinary) + MATCH - 1])] = True
+    return table
+
+
+def savings(text: str, ordinary: bytes, toxic: bytes) -> np.ndarray:
+    """Bytes that the toxic dictionary saves in each window of a text.
+
+    A window that has no ``MATCH`` bytes in common with the toxic wording compresses alike with
+    both dictionaries, so only the others are compressed.
     """
     words = text.lower().encode().split()
+    saved = np.zeros(-(-len(words) // WINDOW))
     plain, other = _compressor(ordinary).compress, _compressor(toxic).compress
     lead = ordinary[-LEAD:] + b" "
+    line = b" " + b" ".join(words) + b" "
+    starts = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))[:-1:WINDOW]
+    shared = np.flatnonzero(_telling(ordinary, toxic)[_slots(line)])
+    for k in np.unique(np.searchsorted(starts, shared, "right") - 1).tolist():
+        window = lead + b" ".join(words[k * WINDOW:(k + 1) * WINDOW]) + b" "
+        saved[k] = len(plain(window)) - len(other(window))
+    return saved
+
+
+def gains(text: str, ordinary: bytes, toxic: bytes) -> list[float]:
+    """What the toxic dictionary saves in a text's windows.
 
-    def gain(start: int, size: int) -> int:
-        window = lead + b" ".join(words[start:start + size]) + b" "
-        return len(plain(window)) - len(other(window))
-    found = [gain(at, NARROW) for k in range(0, len(words), WIDE) if gain(k, WIDE)
-             for at in range(k, min(k + WIDE, len(words)), NARROW)]
-    n = -(-len(words) // NARROW)
-    saved = np.zeros(n)
-    saved[:len(found)] = found
-    saved = np.sort(saved)[::-1]
+    The most bytes in a window, in the best three and on average, large gains on average,
+    and for each of ``STEPS`` the share of windows that reach it and their number up to three.
+    """
+    saved = np.sort(savings(text, ordinary, toxic))[::-1]
+    n = len(saved)
     reach = [int((saved >= step).sum()) for step in STEPS]
     most = [saved[0], saved[:3].sum(), saved.mean(), saved[saved > 4].sum() / n] if n else [0.0] * 4
     return [*most, *(np.log((r + 0.3) / (n + 3)) for r in reach), *(min(r, 3) for r in reach)]

@@ -32,3 +32,19 @@ def test_odd_rows(table, module, add):
         assert len(rows) == 3 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows)
         assert rows[0].score == rows[1].score
         assert add(docs.limit(0), model).count() == 0
+
+
+def test_every_window_counts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.fit(docs, labels)
+    plain, other = (toxicity._compressor(d).compress for d in (model.ordinary, model.toxic))
+    lead = model.ordinary[-toxicity.LEAD:] + b" "
+    some = 0
+    for text in ["", "one", *(r.text or "" for r in docs.orderBy("doc_id").limit(300).collect())]:
+        words = text.lower().encode().split()
+        windows = [lead + b" ".join(words[k:k + 2]) + b" " for k in range(0, len(words), 2)]
+        saved = toxicity.savings(text, model.ordinary, model.toxic).tolist()
+        assert saved == [len(plain(w)) - len(other(w)) for w in windows]
+        some += sum(map(bool, saved))
+    assert some > 100
