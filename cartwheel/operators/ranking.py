@@ -11,15 +11,38 @@ Quintile scores only depend on which of five rank bins a value falls in, and
 ranks are monotone in the value, so each bin is a contiguous value range.  The
 bins reduce to at most five (lo, hi) rows per group, a proven size bound, and
 rows are scored by a broadcast range lookup with no shuffle of the rows.
+
+Where nearly every row has a value of its own, such as money spent, the histogram is as
+large as the table.  ``running_total`` then sums it over sorted ranges side by side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cartwheel.functions.rfm import quintile_bucket
+from cartwheel.session import materialize
+
+
+def running_total(df: DataFrame, order: list[Column], weight: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over this row and all that come before it in ``order``.
+
+    The rows are written in sorted ranges.  Each range is summed in a task of its own and
+    starts from the total of the ranges before it, so no task sorts the whole table.  Rows
+    equal in ``order`` share a range and follow each other in any order.
+    """
+    ranged = df.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
+    ranged = materialize(df.sparkSession, ranged, "ranges")
+    # One row for each task that wrote, so it is summed in one place and broadcast.
+    totals = ranged.groupBy("_range").agg(F.sum("_weight").alias("_total"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.join(F.broadcast(starts), "_range")
+            .withColumn(out, F.col("_start") + F.sum("_weight").over(inside))
+            .drop("_range", "_weight", "_start"))
 
 
 def rank_histogram(df: DataFrame, value: str, ascending: bool,

@@ -63,15 +63,15 @@ def retention_curve(ev: DataFrame, max_days: int = 7) -> DataFrame:
     after the last day with an event cannot be observed and have no row.
     """
     offsets = F.transform("dates", lambda d: F.datediff(d, F.col("first_date")))
-    days = user_active_dates(ev).select("first_date", F.explode(offsets).alias("day"))
+    days = user_active_dates(ev).select("first_date", F.array_max("dates").alias("last_date"),
+                                        F.explode(offsets).alias("day"))
     wide = days.groupBy("first_date").agg(
-        F.count_if(F.col("day") == 0).alias("users"),
+        F.count_if(F.col("day") == 0).alias("users"), F.max("last_date").alias("last_date"),
         *[F.count_if(F.col("day") == k).alias(f"d{k}") for k in range(1, max_days + 1)])
     rows = F.explode(F.array(*[F.struct(F.lit(k).alias("day"), F.col(f"d{k}").alias("retained"))
                                for k in range(1, max_days + 1)]))
-    # One row per first date, so the last day seen is found over a small table.
-    reach = F.array_max(F.array(*[F.when(F.col(f"d{k}") > 0, k).otherwise(0) for k in range(1, max_days + 1)]))
-    last = F.max(F.date_add("first_date", reach)).over(Window.partitionBy(F.lit(1)))
+    # One row per first date, so the last day of all events is found over a small table.
+    last = F.max("last_date").over(Window.partitionBy(F.lit(1)))
     return (wide.withColumn("last_date", last).select("first_date", "users", "last_date", rows.alias("r"))
             .where(F.date_add("first_date", F.col("r.day")) <= F.col("last_date"))
             .select("first_date", F.col("r.day").cast("int").alias("day"), "users",

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.config import WINDOW_END, WINDOW_START
 from cartwheel.operators.cleaning import clean_events
-from cartwheel.session import new_run_dir, work_root
+from cartwheel.session import materialize, work_root
 from cartwheel.sources.store import TableStore
 from cartwheel.sources.tables import behavior_log
 
+__all__ = ["cleaned_log", "default_store", "materialize", "report", "show_reports", "write_by_date"]
+
 log = logging.getLogger("cartwheel")
 
 
@@ -38,18 +40,6 @@ def write_by_date(store: TableStore, name: str, events: DataFrame) -> str:
     return store.write(name, events.hint("rebalance", "date"), partition_by=["date"])
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate that later steps read more than once, and read it back.
-
-    Reading the written table instead of recomputing it means the event log is
-    scanned once, and a lost executor recomputes from the written table.  The
-    folder is new for every run, under the session's shared work folder.
-    """
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def show_reports() -> None:
     """Print the figures that jobs report; programs call this first."""
     if not log.handlers:

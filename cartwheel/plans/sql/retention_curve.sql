@@ -1,4 +1,5 @@
--- Share of each first-date cohort active again k = 1..7 days after its first day.
+-- Share of each first-date cohort active again k = 1..7 days after its first day, as far as
+-- the log goes.
 WITH ev AS (
     SELECT user_id, item_id, category_id, behavior_type, "timestamp",
            make_timestamp("timestamp" * 1000000) AS time,
@@ -25,3 +26,4 @@ SELECT c.first_date, CAST(k.day AS INTEGER) AS day, CAST(c.users AS BIGINT) AS u
        CAST(COALESCE(l.retained, 0) AS DOUBLE) / c.users * 100 AS retention
 FROM cohorts c CROSS JOIN (SELECT range AS day FROM range(1, 8)) k
 LEFT JOIN later l ON l.first_date = c.first_date AND l.day = k.day
+WHERE c.first_date + CAST(k.day AS INTEGER) <= (SELECT max(date) FROM ev)
