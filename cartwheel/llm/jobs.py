@@ -1,4 +1,4 @@
-"""Jobs over the stored tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
+"""Jobs over the stored tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each takes a session and the folder that holds the tables.
 """
@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (fingerprints, main_text, mixing, near_text, near_vectors, pieces, quality,
-                           repeated_lines, toxicity, url_filter)
+from cartwheel.llm import (fingerprints, main_text, mixing, near_text, near_vectors, nearest, phrases, pieces,
+                           quality, repeated_lines, resampling, toxicity, url_filter)
 from cartwheel.sources.tables import read_table
 
 #: Listed addresses with the verdict for them and what lies below them.
@@ -85,3 +85,19 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label with cosines of 0.93 or more."""
     return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, and the score of all."""
+    return resampling.resample(*(read_table(spark, folder, t) for t in ("documents", "benchmark")))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
