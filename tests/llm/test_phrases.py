@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from cartwheel.llm.phrases import collocations
+from cartwheel.llm import phrases
 
 
 def brute_force(docs, longest, least, inside, top):
@@ -31,8 +31,10 @@ def brute_force(docs, longest, least, inside, top):
                   for i, (s, a, p, l, r) in enumerate(sorted(rows)[:top]))
 
 
-@pytest.mark.parametrize("longest, top", [(3, 2000), (4, 7), (2, 2000)])
-def test_equals_plain_counts(table, longest, top):
+@pytest.mark.parametrize("longest, top, numbered", [(3, 2000, 1000), (4, 7, 3), (2, 2000, 1000)])
+def test_equals_plain_counts(table, monkeypatch, longest, top, numbered):
+    monkeypatch.setattr(phrases, "NUMBERED", numbered)
+    monkeypatch.setattr(phrases, "HELD", 20)
     rng = random.Random(7)
     words = ["New", "york", "CITY", "été", "É", "of", "the", "a\xa0b", "日本", "x-y"]
     docs = []
@@ -42,9 +44,9 @@ def test_equals_plain_counts(table, longest, top):
         docs.append((text, rng.choice(["en", "fr", None])))
     docs += [(None, "en"), ("", None), (" \t.", "de"), ("one two", "xx"), ("a b " * 20000, "long")] + [docs[0]] * 3
     rows = table([(t, lang, 1, "n") for t, lang in docs], "text string, lang string, n int, phrase string")
-    got = sorted(tuple(r) for r in collocations(rows, longest, 5, 50, top).collect())
+    got = sorted(tuple(r) for r in phrases.collocations(rows, longest, 5, 50, top).collect())
     assert got == brute_force(docs, longest, 5, 50, top)
 
 
 def test_empty_table(table):
-    assert collocations(table([], "text string, lang string")).count() == 0
+    assert phrases.collocations(table([], "text string, lang string")).count() == 0
