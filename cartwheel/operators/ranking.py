@@ -86,6 +86,16 @@ def bucket_edges(df: DataFrame, value: str, ascending: bool,
     return bucketed.groupBy(*keys, "bucket").agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
 
 
+def bucket_edges_of_many(df: DataFrame, value: str, ascending: bool) -> DataFrame:
+    """``bucket_edges`` for a column with about as many different values as rows."""
+    order = F.col(value).asc() if ascending else F.col(value).desc()
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_total(hist, [order], F.col("_n"), "_upto").select(
+        value, (F.col("_upto") - F.col("_n") + 1).alias("rank"))
+    bucket = quintile_bucket(F.col("rank"), ranked.agg(F.max("rank")).scalar())
+    return ranked.groupBy(bucket.alias("bucket")).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
+
+
 def with_bucket(df: DataFrame, edges: DataFrame, value: str, out: str,
                 keys: tuple[str, ...] = ()) -> DataFrame:
     """Add the quintile bucket of ``value`` by a broadcast lookup in ``edges``.

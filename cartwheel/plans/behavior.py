@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.config import WINDOW_END, WINDOW_START
 from cartwheel.operators import (approx, categories, cleaning, funnel, hourly, kpis, retention,
-                                 summary)
+                                 sessions, summary)
 from cartwheel.plans.common import (cleaned_log, default_store, report, show_reports,
                                     write_by_date)
 from cartwheel.sources.logs import scan_csv
@@ -214,6 +214,11 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_curve(cleaned_log(spark, data_dir), 7)
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits, which end after half an hour without an event."""
+    return sessions.user_sessions(cleaned_log(spark, data_dir))
+
+
 def new_users_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active users and first-seen users."""
     return retention.new_users_by_date(cleaned_log(spark, data_dir))

@@ -54,6 +54,13 @@ REPORT_WINDOWS_SCHEMA = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()),
 ])
 
+# Price history of the items: each price holds from a time until the item's next row.
+ITEM_PRICES_SCHEMA = T.StructType([
+    T.StructField("item_id", T.LongType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("price_cents", T.LongType()),
+])
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
@@ -90,3 +97,7 @@ def stored_user_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_windows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "report_windows", REPORT_WINDOWS_SCHEMA)
+
+
+def item_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "item_prices", ITEM_PRICES_SCHEMA)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("behavior_log", "log_lines", "stored_user_summary", "report_windows")
+TABLES = ("behavior_log", "log_lines", "stored_user_summary", "report_windows", "item_prices")
 SQL_DIR = os.path.join(os.path.dirname(__file__), os.pardir, "cartwheel", "plans", "sql")
 
 

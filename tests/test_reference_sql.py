@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from cartwheel.plans import behavior, dashboard, ingest, segments
+from cartwheel.plans import behavior, dashboard, ingest, purchases, segments
 from tests.oracle import assert_same_rows, reference_names, reference_sql
 
-PLAN_MODULES = (behavior, ingest, segments, dashboard)
+PLAN_MODULES = (behavior, ingest, segments, dashboard, purchases)
 
 
 def plan_for(name: str):
