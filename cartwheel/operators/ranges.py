@@ -294,3 +294,18 @@ def hourly_by_window(ev: DataFrame, windows: DataFrame, codes: tuple[str, ...] =
                     .cast("bigint").alias(c) for c in codes]))
     return (with_range(windows, start, end).join(hours, "range_id")
             .select("request_id", F.col("hour").cast("int").alias("hour"), *codes))
+
+
+def first_events_by_range(ev: DataFrame, dates: DataFrame, n: int) -> DataFrame:
+    """``range_id, preview``: the first ``n`` events of each range, by time and then all columns.
+
+    Each date keeps its own first ``n`` events; only those meet the ranges.
+    """
+    order = ["timestamp", "user_id", "item_id", "category_id", "behavior_type"]
+    first = [F.col(c).asc_nulls_first() for c in order]
+    by_date = ev.select("date", *order).withColumn("_n", F.row_number().over(Window.partitionBy("date").orderBy(*first)))
+    rows = by_date.where(F.col("_n") <= n).join(dates, "date")
+    by_range = rows.withColumn("_n", F.row_number().over(Window.partitionBy("range_id").orderBy(*first)))
+    listed = by_range.where(F.col("_n") <= n).groupBy("range_id").agg(F.sort_array(F.collect_list(F.struct("_n", *order))).alias("rows"))
+    shown = ["user_id", "item_id", "category_id", "behavior_type", "timestamp"]
+    return listed.select("range_id", F.transform("rows", lambda r: F.struct(*[r[c].alias(c) for c in shown])).alias("preview"))

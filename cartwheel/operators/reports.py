@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from cartwheel.config import CODES, WINDOW_END, WINDOW_START
 from cartwheel.operators import ranges
 from cartwheel.operators.funnel import step_rate
-from cartwheel.operators.rfm import high_value_ratio, segment_shares
+from cartwheel.operators.rfm import high_value_ratio, segment_counts, segment_shares
 
 
 def _attach_constant(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -30,6 +30,49 @@ def _attach_constant(left: DataFrame, right: DataFrame) -> DataFrame:
             .join(F.broadcast(right.withColumn("_k", F.lit(1))), "_k", "inner").drop("_k"))
 
 
+def _listed(rows: DataFrame, order: str, name: str, shown: dict[str, str]) -> DataFrame:
+    """``request_id`` and the list ``name`` of its rows, sorted by ``order``, with the fields ``shown``.
+
+    Callers pass rows that are few for each request: hours, or the best of something.
+    """
+    lists = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(order, *[c for c in shown if c != order]))).alias("_l"))
+    return lists.select("request_id", F.transform(
+        "_l", lambda r: F.struct(*[r[c].cast(kind).alias(c) for c, kind in shown.items()])).alias(name))
+
+
+def dashboard_page(ev: DataFrame, windows: DataFrame, rfm: DataFrame, start: _dt.date = WINDOW_START,
+                   end: _dt.date = WINDOW_END, activity: DataFrame | None = None,
+                   plan: ranges.RequestPlan | None = None, preview: int = 100) -> DataFrame:
+    """One row per request with all that its page shows.
+
+    Headline numbers, users per funnel step, hourly counts, the five best-selling categories,
+    the segments of the stored users and the first ``preview`` events.  A request that selects
+    nothing has zeros and empty lists, but for the segments, which do not depend on dates.
+    """
+    activity = ranges.request_activity(ev) if activity is None else activity
+    plan = plan or ranges.RequestPlan(windows, start, end)
+    users = ranges.funnel_step_users(ev, windows, start, end, activity=activity, plan=plan).select(
+        "request_id", F.array(*[F.col(c).cast("bigint") for c in CODES]).alias("funnel_users"))
+    hours = _listed(ranges.hourly_by_window(ev, windows, CODES, start, end, activity, plan), "hour", "hours",
+                    {"hour": "int", **dict.fromkeys(CODES, "bigint")})
+    top = _listed(ranges.top_categories_by_window(ev, windows, 5, start, end, activity, plan), "position",
+                  "top_categories", {"category_id": "bigint", "purchases": "bigint"})
+    first = ranges.with_range(windows, start, end).select("request_id", "range_id").join(
+        ranges.first_events_by_range(ev, plan.dates, preview), "range_id").drop("range_id")
+    sizes = segment_counts(rfm).agg(F.sort_array(F.collect_list(F.struct((-F.col("users")).alias("n"), "segment"))).alias("_s"))
+    sizes = sizes.select(F.transform("_s", lambda r: F.struct(
+        r["segment"].alias("segment"), (-r["n"]).alias("users"))).alias("segments"))
+
+    out = ranges.dashboard_kpis(ev, windows, start, end, activity, plan).join(users, "request_id")
+    lists = {"hours": hours, "top_categories": top, "preview": first}
+    for name, rows in lists.items():
+        out = out.join(rows, "request_id", "left").withColumn(
+            name, F.coalesce(name, F.array().cast(rows.schema[name].dataType)))
+    return _attach_constant(out, sizes).select(
+        "request_id", "start_date", "end_date", "total_users", "total_pv", "total_buy", "conversion", "retention",
+        "funnel_users", "hours", "top_categories", "segments", "preview")
+
+
 def insight_brief(ev: DataFrame, windows: DataFrame, rfm: DataFrame,
                   start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
                   activity: DataFrame | None = None,

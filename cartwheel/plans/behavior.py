@@ -18,7 +18,7 @@ from cartwheel.operators import (approx, categories, cleaning, funnel, hourly, k
                                  sessions, summary)
 from cartwheel.plans.common import (cleaned_log, default_store, report, show_reports,
                                     write_by_date)
-from cartwheel.sources.logs import scan_csv
+from cartwheel.sources.logs import merge_deliveries, scan_csv, scan_export
 from cartwheel.sources.tables import EVENT_SCHEMA, RAW_SCHEMA, behavior_log
 
 
@@ -62,6 +62,28 @@ def clean_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def import_logs(spark: SparkSession, csv: str | None = None, export: str | None = None,
+                start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END, tz: str = "UTC",
+                store_root: str | None = None) -> DataFrame:
+    """Import a log from CSV files, a document export or both, and replace ``user_behavior``.
+
+    Keeps the dates ``start`` to ``end``.  Reports the raw records of each source, the cleaned
+    rows and the behaviour distribution.  Events that both sources deliver are not doubled.
+    Returns the written table.
+    """
+    sources = {name: scan(spark, path) for name, scan, path in
+               (("csv", scan_csv, csv), ("export", scan_export, export)) if path}
+    if not sources:
+        raise ValueError("no CSV files and no export to import")
+    seen = {name: Observation(f"raw_{name}") for name in sources}
+    raw = [cleaning.filter_required_ids(cleaning.filter_time_window(
+        rows.observe(seen[name], F.count(F.lit(1)).alias("rows")), start, end, tz)) for name, rows in sources.items()]
+    out = write_events(spark, cleaning.clean_events(raw[0] if len(raw) == 1 else merge_deliveries(raw), start, end, tz),
+                       store_root)
+    report("raw_records", **{name: obs.get["rows"] for name, obs in seen.items()})
+    return out
+
+
 def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, cleaned rows and distinct cleaned users."""
     return cleaning.row_counts(behavior_log(spark, data_dir))
@@ -277,9 +299,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean the event log and report on it.")
     sub = parser.add_subparsers(dest="command", required=True)
     clean = sub.add_parser("clean", help="clean a raw log table into user_behavior")
-    log = clean.add_mutually_exclusive_group(required=True)
-    log.add_argument("--log", help="raw log table (Parquet)")
-    log.add_argument("--csv", help="headerless five-field CSV file or folder of such files")
+    clean.add_argument("--log", help="raw log table (Parquet)")
+    clean.add_argument("--csv", help="headerless five-field CSV file or folder of such files")
+    clean.add_argument("--export", help="document export, one JSON document a line")
     clean.add_argument("--store", default=None, help="root of the versioned table store")
     clean.add_argument("--start", type=_dt.date.fromisoformat, default=WINDOW_START)
     clean.add_argument("--end", type=_dt.date.fromisoformat, default=WINDOW_END)
@@ -291,11 +313,16 @@ def main(argv: list[str] | None = None) -> None:
         cmd.add_argument("--start", type=_dt.date.fromisoformat, help="first date to read")
         cmd.add_argument("--end", type=_dt.date.fromisoformat, help="last date to read")
     args = parser.parse_args(argv)
+    if args.command == "clean" and bool(args.log) == bool(args.csv or args.export):
+        parser.error("clean reads either --log, or --csv and --export")
     show_reports()
     spark = build_session()
     if args.command == "clean":
-        raw = scan_csv(spark, args.csv) if args.csv else spark.read.schema(RAW_SCHEMA).parquet(args.log)
-        write_events(spark, cleaning.clean_events(raw, args.start, args.end, args.tz), args.store)
+        if args.csv or args.export:
+            import_logs(spark, args.csv, args.export, args.start, args.end, args.tz, args.store)
+        else:
+            raw = spark.read.schema(RAW_SCHEMA).parquet(args.log)
+            write_events(spark, cleaning.clean_events(raw, args.start, args.end, args.tz), args.store)
         return
     events = args.events or default_store(spark, args.store).current("user_behavior")
     if events is None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartwheel.config import AS_OF, WINDOW_END, WINDOW_START
 from cartwheel.functions.time import window_epoch_bounds
 from cartwheel.operators import ranges, reports, rfm
+from cartwheel.plans.behavior import write_events
 from cartwheel.plans.common import cleaned_log
 from cartwheel.session import new_run_dir
 from cartwheel.sources.tables import report_windows, stored_user_summary
@@ -91,6 +92,27 @@ def hourly_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.hourly_by_window(ev, windows, activity=activity, plan=plan)
 
 
+def page_of_stored_events(spark: SparkSession, events: DataFrame, windows: DataFrame,
+                          summary: DataFrame) -> DataFrame:
+    """The dashboard page of each request over the stored ``user_behavior`` table.
+
+    Only the dates that a request covers are read: the table is partitioned by date.
+    """
+    plan = ranges.RequestPlan(windows, WINDOW_START, WINDOW_END)
+    wanted = F.lit(False)
+    for first, last in plan.spans:
+        wanted = wanted | F.col("date").between(F.lit(first), F.lit(last))
+    ev = events.where(wanted)
+    return reports.dashboard_page(ev, windows, rfm.user_rfm(summary, AS_OF, "literal"),
+                                  activity=request_activity_table(spark, ev), plan=plan)
+
+
+def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned log as ``user_behavior`` and answer every request's page from it."""
+    return page_of_stored_events(spark, write_events(spark, cleaned_log(spark, data_dir)),
+                                 report_windows(spark, data_dir), stored_user_summary(spark, data_dir))
+
+
 def insight_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact handed to the insight writer, one row per request."""
     windows, ev, activity, plan = _inputs(spark, data_dir)

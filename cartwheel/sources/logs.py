@@ -17,10 +17,52 @@ from cartwheel.sources.tables import RAW_SCHEMA
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless ``user_id,item_id,category_id,behavior_type,timestamp`` CSV."""
-    return (spark.read.schema(RAW_SCHEMA)
-            .option("header", "false").option("mode", "PERMISSIVE")
+    """Read headerless ``user_id,item_id,category_id,behavior_type,timestamp`` CSV.
+
+    Text arrives as it was written, outer spaces and backslashes included; a quote within
+    quoted text is doubled.  Empty fields are null.  A record ends with its line.
+    """
+    rows = (spark.read.schema(RAW_SCHEMA)
+            .option("header", "false").option("mode", "PERMISSIVE").option("escape", '"')
             .csv(path))
+    return rows.withColumn("behavior_type", F.nullif("behavior_type", F.lit("")))
+
+
+def scan_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a document database's export of the log: one JSON document a line.
+
+    Whole numbers are plain or wrapped as ``{"$numberLong": "7"}``.  Missing fields, and empty
+    behaviour codes, are null; fields other than the five of the log are not read.
+    """
+    numbers = [f.name for f in RAW_SCHEMA.fields if f.name != "behavior_type"]
+    rows = spark.read.schema(", ".join(f"{f.name} string" for f in RAW_SCHEMA.fields)).json(path)
+    wrapped = r'^(?:\{"\$numberLong":)?"?(-?[0-9]+)"?\}?$'
+    return rows.select(*[
+        F.regexp_extract(c, wrapped, 1).try_cast("bigint").alias(c) if c in numbers
+        else F.nullif(c, F.lit("")).alias(c) for c in RAW_SCHEMA.names])
+
+
+#: Copies of a record are made in lists of at most this length.
+COPIES = 10_000
+
+
+def merge_deliveries(deliveries: list[DataFrame]) -> DataFrame:
+    """The records of one log that arrived in several deliveries, which may overlap.
+
+    Equal records stay as often as the delivery with most of them holds them: a record that
+    two deliveries carry is one event, and one that a delivery repeats is several.  Records are
+    counted before they are shuffled.
+    """
+    all_rows = None
+    for i, rows in enumerate(deliveries):
+        tagged = rows.withColumn("_source", F.lit(i))
+        all_rows = tagged if all_rows is None else all_rows.unionByName(tagged)
+    columns = deliveries[0].columns
+    times = (all_rows.groupBy(*columns, "_source").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy(*columns).agg(F.max("_n").alias("_n")))
+    lists = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES).cast("long")))
+    copies = F.explode(F.array_repeat(F.lit(1), F.least(F.lit(COPIES), F.col("_n") - F.col("_from")).cast("int")))
+    return times.withColumn("_from", lists).select(*columns, copies.alias("_copy")).drop("_copy")
 
 
 def _first_rows(rows: DataFrame, file: str, block: str, order: Column, n: int) -> DataFrame:

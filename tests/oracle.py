@@ -38,6 +38,8 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 6)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, _dt.datetime):
