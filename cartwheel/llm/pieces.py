@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,6 +59,10 @@ class Codec:
         self.bytes[self.first_byte:self.first_byte + 256] = [bytes([b]) for b in range(256)]
         # No piece runs on from one word into the next, so words can be searched one by one.
         self.apart = not any(" " in p.lstrip(" ") or "\n" in p for p in pieces)
+        self.matches = ahocorasick.Automaton()
+        for p, (s, i) in pieces.items():
+            self.matches.add_word(p, (len(p), s, i))
+        self.matches.make_automaton()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -103,14 +108,32 @@ class Codec:
                 yield from ids
             best, back, base = best[sure - base:], back[sure - base:], sure
 
-    def _word(self, word: str) -> bytes:
-        ids = self.known.get(word)
+    def short(self, word: str) -> Iterable[int]:
+        """Ids of the best path through a word that is held whole, as ``stream`` gives them."""
+        # The score of the best path to each character; the last one, at -1, is that of the start.
+        best, back = [-math.inf] * len(word) + [0.0], [None] * len(word)
+        for end, match in self.matches.iter(word):
+            length, score, _ = match
+            score += best[end - length]
+            if score > best[end]:
+                best[end], back[end] = score, match
+        at, ids = len(word) - 1, []
+        while at >= 0:
+            if back[at] is None:
+                return self.stream(word)
+            length, _, piece = back[at]
+            ids.append(piece)
+            at -= length
+        return reversed(ids)
+
+    def _new_word(self, word: str) -> bytes:
+        ids = self.older.get(word)
         if ids is None:
-            ids = self.older.get(word) or array("i", self.stream(word)).tobytes()
-            if len(word) <= LONGEST_WORD:
-                if len(self.known) >= REMEMBERED:
-                    self.known, self.older = {}, self.known
-                self.known[word] = ids
+            ids = array("i", (self.short if len(word) <= LONGEST_WORD else self.stream)(word)).tobytes()
+        if len(word) <= LONGEST_WORD:
+            if len(self.known) >= REMEMBERED:
+                self.known, self.older = {}, self.known
+            self.known[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -119,7 +142,11 @@ class Codec:
             return np.zeros(0, np.int32)
         if not self.apart:
             return np.fromiter(self.stream(" " + text), np.int32)
-        return np.frombuffer(b"".join(map(self._word, _WORD.findall(" " + text))), np.int32)
+        words = _WORD.findall(" " + text)
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            ids = [self._new_word(w) if i is None else i for w, i in zip(words, ids)]
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode(errors="replace")[1:]

@@ -35,7 +35,7 @@ def test_best_path_and_round_trip(text):
         unknown = sum(c in "\n▁x" for c in text)
         score = sum(SMALL.scores[i] for i in plain) + unknown * codec.unknown
         assert score == pytest.approx(best_score(" " + text, codec))
-        assert list(codec.stream(" " + text)) == ids.tolist()
+        assert list(codec.stream(" " + text)) == ids.tolist() == list(codec.short(" " + text))
 
 
 def test_documents(table):
