@@ -36,7 +36,7 @@ def scan_export(spark: SparkSession, path: str) -> DataFrame:
     """
     numbers = [f.name for f in RAW_SCHEMA.fields if f.name != "behavior_type"]
     rows = spark.read.schema(", ".join(f"{f.name} string" for f in RAW_SCHEMA.fields)).json(path)
-    wrapped = r'^(?:\{"\$numberLong":)?"?(-?[0-9]+)"?\}?$'
+    wrapped = r'^(?:\{\s*"\$numberLong"\s*:\s*)?"?(-?[0-9]+)"?\s*\}?$'
     return rows.select(*[
         F.regexp_extract(c, wrapped, 1).try_cast("bigint").alias(c) if c in numbers
         else F.nullif(c, F.lit("")).alias(c) for c in RAW_SCHEMA.names])
