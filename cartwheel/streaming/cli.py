@@ -39,9 +39,10 @@ def main(argv: list[str] | None = None) -> None:
     from cartwheel.session import build_session
     spark = build_session()
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    query = STARTERS[args.job](spark, args.source, args.out, args.checkpoint, trigger=trigger,
-                              max_files_per_trigger=args.max_files_per_trigger)
-    live.run_until_caught_up(query)
+    queries = STARTERS[args.job](spark, args.source, args.out, args.checkpoint, trigger=trigger,
+                                max_files_per_trigger=args.max_files_per_trigger)
+    for query in queries if isinstance(queries, list) else [queries]:
+        live.run_until_caught_up(query)
     if args.job == "kpis":
         live.live_kpi_totals(spark, args.out).show()
 

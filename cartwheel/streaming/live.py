@@ -8,8 +8,8 @@ watermark, because every figure here covers the whole log.
 
 * ``start_user_summary``: per-user counts (a streaming ``groupBy(user_id)`` in
   update mode).  After each batch the changed users' current rows are appended
-  to a batch log; the live summary is the newest row per user, and
-  ``compact_user_summary`` folds the log into a base version from time to time.
+  to a table of changes; the live summary is the newest row per user, and
+  ``compact_user_summary`` folds the changes into a base version from time to time.
 * ``start_funnel_users``: each (user, step) pair passes a streaming
   ``dropDuplicates`` once, so counting passed pairs gives exact distinct users.
 * ``start_kpi_totals``: one query over two branches of the stream, every event
@@ -37,13 +37,10 @@ from cartwheel.operators.cleaning import clean_events
 from cartwheel.operators.summary import SUMMARY_COLUMNS, user_summary
 from cartwheel.sources.tables import RAW_SCHEMA, SUMMARY_SCHEMA
 from cartwheel.sources.store import TableStore
-from cartwheel.streaming.batchlog import BatchLog
+from cartwheel.streaming.batches import append_batch, latest_batch, read_batches
 
 log = logging.getLogger("cartwheel.streaming")
 
-SUMMARY_LOG_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [
-    T.StructField("batch_id", T.LongType())])
-
 
 def raw_event_stream(spark: SparkSession, source: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,10 +59,15 @@ def cleaned_event_stream(spark: SparkSession, source: str,
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait until a query started with an ``availableNow`` trigger has processed
-    everything that had arrived, and re-raise its failure if it failed."""
+    everything that had arrived, and re-raise its failure if it failed.
+
+    Counts that the query observes are reported for each batch."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    for progress in query.recentProgress:
+        for name, counts in progress["observedMetrics"].items():
+            log.info("%s batch %d: %s", name, progress["batchId"], counts)
     return query
 
 
@@ -77,14 +79,6 @@ def _writer(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict)
             .trigger(**trigger))
 
 
-def _published(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The rows published by the newest committed batch of a live figure."""
-    paths = BatchLog(spark, root).committed()
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[-1])
-
-
 def _report(name: str, df: DataFrame, batch_id: int) -> None:
     log.info("%s batch %d: %d rows", name, batch_id, df.count())
 
@@ -95,12 +89,11 @@ def start_user_summary(spark: SparkSession, source: str, out_root: str, checkpoi
                        trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the per-user summary current; changed users are upserted per batch."""
-    changes = BatchLog(spark, os.path.join(out_root, "user_summary_changes"))
     per_user = user_summary(cleaned_event_stream(spark, source, max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        path = changes.write(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        log.info("user_summary batch %d upserted into %s", batch_id, path)
+        append_batch(batch, batch_id, out_root, "user_summary_changes")
+        log.info("user_summary batch %d upserted", batch_id)
 
     return (_writer(per_user, "user_summary", checkpoint, "update",
                     trigger or {"availableNow": True})
@@ -118,12 +111,12 @@ def _summary_rows(spark: SparkSession, out_root: str) -> DataFrame:
     """The compacted base (if any) plus every change batch newer than it."""
     store = TableStore(spark, os.path.join(out_root, "user_summary_base"))
     base_path = store.current("summary")
-    changes = BatchLog(spark, os.path.join(out_root, "user_summary_changes"))
+    changes = read_batches(spark, out_root, "user_summary_changes", SUMMARY_SCHEMA)
     if base_path is None:
-        return changes.read(SUMMARY_LOG_SCHEMA)
-    base = spark.read.schema(SUMMARY_LOG_SCHEMA).parquet(base_path)
+        return changes
+    base = spark.read.schema(changes.schema).parquet(base_path)
     upto = base.agg(F.max("batch_id")).first()[0]
-    return base.unionByName(changes.read(SUMMARY_LOG_SCHEMA, after=upto))
+    return base.unionByName(changes.where(F.col("batch_id") > upto))
 
 
 def live_user_summary(spark: SparkSession, out_root: str) -> DataFrame:
@@ -158,7 +151,6 @@ def start_funnel_users(spark: SparkSession, source: str, out_root: str, checkpoi
     pairs = (ev.where(is_known(F.col("behavior_type"), codes))
              .select("user_id", "behavior_type").dropDuplicates(["user_id", "behavior_type"]))
     counts = pairs.groupBy("behavior_type").agg(F.count(F.lit(1)).alias("users"))
-    published = BatchLog(spark, os.path.join(out_root, "funnel_users"))
     steps = [(i + 1, c) for i, c in enumerate(codes)]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -166,7 +158,7 @@ def start_funnel_users(spark: SparkSession, source: str, out_root: str, checkpoi
         rows = (step_df.join(batch, step_df.step == batch.behavior_type, "left")
                 .select("step_no", "step",
                         F.coalesce("users", F.lit(0)).cast("bigint").alias("users")))
-        published.write(batch_id, rows.coalesce(1))
+        append_batch(rows.coalesce(1), batch_id, out_root, "funnel_users")
         _report("funnel_users", rows, batch_id)
 
     return (_writer(counts, "funnel_users", checkpoint, "complete",
@@ -176,7 +168,7 @@ def start_funnel_users(spark: SparkSession, source: str, out_root: str, checkpoi
 
 def live_funnel_users(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest published step users."""
-    return _published(spark, os.path.join(out_root, "funnel_users"), FUNNEL_SCHEMA)
+    return latest_batch(spark, out_root, "funnel_users", FUNNEL_SCHEMA)
 
 
 # -- headline numbers ---------------------------------------------------------
@@ -206,10 +198,9 @@ def start_kpi_totals(spark: SparkSession, source: str, out_root: str, checkpoint
         F.count_if(kind == "user").alias("total_users"),
         F.count_if((kind == "event") & (code == "pv")).alias("total_pv"),
         F.count_if((kind == "event") & (code == "buy")).alias("total_buy"))
-    published = BatchLog(spark, os.path.join(out_root, "kpi_totals"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published.write(batch_id, batch.coalesce(1))
+        append_batch(batch.coalesce(1), batch_id, out_root, "kpi_totals")
         _report("kpi_totals", batch, batch_id)
 
     return (_writer(totals, "kpi_totals", checkpoint, "complete",
@@ -219,7 +210,7 @@ def start_kpi_totals(spark: SparkSession, source: str, out_root: str, checkpoint
 
 def live_kpi_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest published totals as one row (zeros before the first batch)."""
-    latest = _published(spark, os.path.join(out_root, "kpi_totals"), KPI_SCHEMA)
+    latest = latest_batch(spark, out_root, "kpi_totals", KPI_SCHEMA)
     row = latest.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
                        for c in ("total_users", "total_pv", "total_buy")])
     pv, buy = F.col("total_pv"), F.col("total_buy")
@@ -242,10 +233,9 @@ def start_hourly_counts(spark: SparkSession, source: str, out_root: str, checkpo
     ev = cleaned_event_stream(spark, source, max_files_per_trigger)
     counts = (ev.where(is_known(F.col("behavior_type"), codes))
               .groupBy("hour", "behavior_type").agg(F.count(F.lit(1)).alias("n")))
-    published = BatchLog(spark, os.path.join(out_root, "hourly_counts"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published.write(batch_id, batch.coalesce(1))
+        append_batch(batch.coalesce(1), batch_id, out_root, "hourly_counts")
         _report("hourly_counts", batch, batch_id)
 
     return (_writer(counts, "hourly_counts", checkpoint, "complete",
@@ -255,4 +245,4 @@ def start_hourly_counts(spark: SparkSession, source: str, out_root: str, checkpo
 
 def live_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest published hour-of-day counts."""
-    return _published(spark, os.path.join(out_root, "hourly_counts"), HOURLY_SCHEMA)
+    return latest_batch(spark, out_root, "hourly_counts", HOURLY_SCHEMA)

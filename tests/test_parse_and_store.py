@@ -1,18 +1,18 @@
-"""Delivered-line parsing, the first-rows cut, the versioned store and the batch log."""
+"""Delivered-line parsing, the first-rows cut, the versioned store and streamed batches."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartwheel.plans.ingest import classify_lines
 from cartwheel.sources.logs import first_lines, parse_lines
 from cartwheel.sources.store import TableStore
 from cartwheel.sources.tables import LOG_LINES_SCHEMA
 from cartwheel.session import new_run_dir
-from cartwheel.streaming.batchlog import BatchLog
+from cartwheel.streaming import batches, ingest
+from cartwheel.streaming.live import run_until_caught_up
 
 # Invented delivered lines covering each parsing rule.
 LINES = [
@@ -83,10 +83,24 @@ def test_store_versions_switch_only_on_commit(spark):
     assert store.read("t").count() == 5
 
 
-def test_batch_log_replay_keeps_newest_version(spark):
-    log = BatchLog(spark, new_run_dir(spark, "batchlog-test"))
-    log.write(0, spark.range(2).withColumn("v", F.lit("old")))
-    log.write(1, spark.range(1).withColumn("v", F.lit("b1")))
-    log.write(0, spark.range(2).withColumn("v", F.lit("new")))
-    rows = log.read(spark.range(1).withColumn("v", F.lit("")).schema).collect()
-    assert sorted(r["v"] for r in rows) == ["b1", "new", "new"]
+def test_repeated_batch_changes_nothing(spark):
+    folder = new_run_dir(spark, "batches-test")
+    schema = spark.range(0).schema
+    assert batches.latest_batch(spark, folder, "figures", schema).count() == 0
+    for batch_id, rows in ((0, 3), (1, 5), (1, 5)):
+        batches.append_batch(spark.range(rows), batch_id, folder, "figures")
+    assert batches.latest_batch(spark, folder, "figures", schema).count() == 5
+
+
+def test_ingest_resumes_and_one_table_is_readable_by_batch_jobs(spark):
+    run = new_run_dir(spark, "ingest-test")
+    landing, out, checkpoint = (os.path.join(run, d) for d in ("landing", "out", "checkpoint"))
+    for n in range(3):
+        rows = [(f"f{n}.csv", i, None, f"{i},2,3,pv,{1511568000 + 86400 * i}") for i in range(3)] + [(f"f{n}.csv", 9, None, "junk")]
+        spark.createDataFrame(rows, LOG_LINES_SCHEMA).write.parquet(os.path.join(landing, f"wave-{n}"))
+        for query in ingest.start_log_ingest(spark, os.path.join(landing, "*"), out, checkpoint, max_files_per_trigger=1):
+            run_until_caught_up(query)
+        assert ingest.ingested_events(spark, out).count() == 3 * (n + 1)
+        assert ingest.quarantined_lines(spark, out).count() == n + 1
+    stored = spark.read.parquet(os.path.join(out, "user_behavior.parquet"))
+    assert stored.where("date = '2017-11-26'").count() == 3
