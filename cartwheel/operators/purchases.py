@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.config import CODES
 from cartwheel.functions.time import epoch_to_time
+from cartwheel.operators.asof import with_state
 from cartwheel.operators.cleaning import filter_behavior
 from cartwheel.session import materialize
 
 #: Categories of one user that are paired at once; longer baskets are cut into parts of this size.
 BASKET_PART = 128
+#: Events of a user and category within so many seconds are matched with purchases by one task.
+JOURNEY_BLOCK = 86_400
 
 
 def category_association(ev: DataFrame) -> DataFrame:
@@ -84,3 +88,27 @@ def abandoned_carts(ev: DataFrame) -> DataFrame:
     return left.join(views, key, "left").select(
         *key, epoch_to_time("_cart").alias("cart_time"), F.col("_buy").isNotNull().alias("bought_before"),
         F.coalesce("views_after", F.lit(0)).alias("views_after"))
+
+
+def purchase_journeys(ev: DataFrame) -> DataFrame:
+    """What a user did in a category before each purchase there, since the purchase before.
+
+    Each event belongs to the next purchase in its category, at its own second or later; events
+    after the last one belong to none.  ``items_viewed`` counts different items.
+    """
+    key, code = ["user_id", "category_id"], F.col("behavior_type")
+    known = ev.where(F.col("category_id").isNotNull() & code.isin(*CODES)).select(*key, "item_id", "behavior_type", "timestamp")
+    ends = filter_behavior(known, "buy").select(*key, "timestamp").distinct()
+    # Backwards in time, the next purchase is the latest one before.
+    pair = F.struct(*key).alias("pair")
+    events = known.join(ends.select(*key).distinct(), key, "left_semi").select(
+        pair, "item_id", "behavior_type", (-F.col("timestamp")).alias("at"))
+    placed = with_state(events, ends.select(pair, (-F.col("timestamp")).alias("at"), F.col("timestamp").alias("end")),
+                        "pair", "at", "end", JOURNEY_BLOCK).where("end is not null")
+    items = placed.groupBy("pair", "end", "item_id").agg(
+        *[F.count_if(code == c).alias(c) for c in CODES], F.max("at").alias("_first"))
+    journeys = items.groupBy("pair", "end").agg(
+        *[F.sum(c).alias(c) for c in CODES], F.count_if(F.col("pv") > 0).alias("items_viewed"), F.max("_first").alias("_first"))
+    return journeys.select("pair.*", epoch_to_time("end").alias("buy_time"), F.col("buy").alias("purchases"),
+                           F.col("pv").alias("views"), "items_viewed", F.col("fav").alias("favs"),
+                           F.col("cart").alias("carts"), (F.col("end") + F.col("_first")).alias("seconds_to_buy"))

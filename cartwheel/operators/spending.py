@@ -6,8 +6,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from cartwheel.config import AS_OF
+from cartwheel.config import AS_OF, WINDOW_END, WINDOW_START
 from cartwheel.functions import rfm as rfmx
 from cartwheel.operators.asof import with_state
 from cartwheel.operators.cleaning import filter_behavior
@@ -64,3 +65,28 @@ def segments_by_spend(values: DataFrame) -> DataFrame:
     r, f, m = ((6 - F.col(c)).cast("int") for c in ("_r", "_f", "_m"))
     return out.select("user_id", "R", "F", "M", r.alias("R_score"), f.alias("F_score"), m.alias("M_score"),
                       rfmx.segment(r, f, m, "corrected", "F").alias("segment"))
+
+
+def price_change_effect(ev: DataFrame, prices: DataFrame, start: _dt.date = WINDOW_START,
+                        end: _dt.date = WINDOW_END) -> DataFrame:
+    """Views and purchases of an item in the day before and the day after each change of its price.
+
+    Only changes with a day of the log on either side count; those without events stay.  Events
+    are summed by item and second, and meet a change by item and date: at most the seconds of the
+    three dates around it, however popular the item.
+    """
+    by_item, day = Window.partitionBy("item_id").orderBy("valid_from"), F.expr("interval 1 day")
+    old = F.lag("price_cents").over(by_item)
+    first, last = (F.lit(str(d)).cast("timestamp_ntz") for d in (start + _dt.timedelta(days=1), end))
+    changes = (prices.select("item_id", "valid_from", old.alias("old_price_cents"), F.col("price_cents").alias("new_price_cents"))
+               .where("old_price_cents <> new_price_cents").where(F.col("valid_from").between(first, last)))
+    code, at = F.col("behavior_type"), F.col("valid_from")
+    seconds = ev.where(code.isin("pv", "buy")).groupBy("item_id", "date", "time").agg(
+        F.count_if(code == "pv").alias("views"), F.count_if(code == "buy").alias("purchases"))
+    dates = F.explode(F.sequence(F.to_date(at - day), F.to_date(at + day))).alias("date")
+    near = (changes.select("item_id", "valid_from", dates).join(seconds, ["item_id", "date"])
+            .where((F.col("time") >= at - day) & (F.col("time") < at + day)))
+    names = {f"{c}_{side}": F.sum(F.when(F.col("time") < at if side == "before" else F.col("time") >= at, F.col(c)))
+             for c in ("views", "purchases") for side in ("before", "after")}
+    sums = near.groupBy("item_id", "valid_from").agg(*[v.alias(k) for k, v in names.items()])
+    return changes.join(sums, ["item_id", "valid_from"], "left").na.fill(0, list(names)).select(*changes.columns, *names)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.config import WINDOW_END, WINDOW_START
-from cartwheel.operators import (approx, categories, cleaning, funnel, hourly, kpis, retention,
+from cartwheel.operators import (accounts, approx, categories, cleaning, funnel, hourly, kpis, retention,
                                  sessions, summary)
 from cartwheel.plans.common import (cleaned_log, default_store, report, show_reports,
                                     write_by_date)
@@ -156,8 +156,8 @@ def hourly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     The matrix has at most 24 rows, so the peaks are read off it instead of the log.
     """
     matrix = hourly.hourly_matrix(cleaned_log(spark, data_dir))
-    rows = matrix.collect()
-    report("hourly", **hourly.peaks_of_matrix(rows))
+    rows = matrix.toArrow()
+    report("hourly", **hourly.peaks_of_matrix(rows.to_pylist()))
     return spark.createDataFrame(rows, matrix.schema)
 
 
@@ -236,6 +236,11 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_curve(cleaned_log(spark, data_dir), 7)
 
 
+def crawler_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts active for 24 hours on end, and their share of all views."""
+    return accounts.crawler_accounts(cleaned_log(spark, data_dir))
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's visits, which end after half an hour without an event."""
     return sessions.user_sessions(cleaned_log(spark, data_dir))

@@ -40,6 +40,16 @@ def repurchase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.repurchase_analysis(cleaned_log(spark, data_dir))
 
 
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users looked at in a category before each purchase there."""
+    return purchases.purchase_journeys(cleaned_log(spark, data_dir))
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An item's views and purchases in the days around each change of its price."""
+    return spending.price_change_effect(cleaned_log(spark, data_dir), item_prices(spark, data_dir))
+
+
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items left in the cart, for reminders and coupons."""
     return purchases.abandoned_carts(cleaned_log(spark, data_dir))

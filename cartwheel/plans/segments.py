@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.config import AS_OF, SEGMENT_ACTIONS, WINDOW_END, WINDOW_START
-from cartwheel.operators import rfm, summary
+from cartwheel.operators import accounts, rfm, summary
 from cartwheel.plans.behavior import write_events
 from cartwheel.plans.common import cleaned_log, default_store, materialize, report, show_reports
 from cartwheel.sources.tables import SUMMARY_SCHEMA, stored_user_summary, table_exists
@@ -107,6 +107,12 @@ def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.campaign_targets(materialize(spark, scored, "campaign-scores"))
 
 
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How active each corrected segment is, and when and what it buys, to time campaigns."""
+    scored = rfm.user_rfm(_stored(spark, data_dir), AS_OF, "corrected")
+    return accounts.segment_profiles(cleaned_log(spark, data_dir), scored)
+
+
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Literal scores and segments; exact histogram ranks meet the error bound."""
     scored = rfm.user_rfm(_stored(spark, data_dir), AS_OF, "literal")

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import purchases, sessions
+from cartwheel.operators import accounts, purchases, sessions
 from cartwheel.operators.asof import with_state
 from cartwheel.operators.cleaning import clean_events
 from cartwheel.operators.propensity import purchase_propensity
@@ -95,3 +95,19 @@ def test_propensity_ranks_buyers_first_and_never_reads_the_day(spark, data_root)
     area = (sum(ranks[u] for u in bought) - n * (n - 1) / 2) / (n * m)
     share, mean = n / len(score), sum(score.values()) / len(score)
     assert n >= 50 and area >= 0.7 and share / 2 <= mean <= 2 * share, (n, area, share, mean)
+
+
+def test_runs_of_hours(spark):
+    """A user active for 30 hours on end across midnight, one with a break, and one with two equal runs."""
+    rows = [(1, 1, 1, "pv", START + 3600 * h) for h in range(20, 50)] * 2
+    rows += [(2, 1, 1, "buy", START + 3600 * h) for h in range(40) if h != 20]
+    rows += [(3, 1, 1, "pv", START + 3600 * h + 59) for h in range(60) if h != 25]
+    rows = [r for r in rows if not (r[0] == 3 and r[4] >= START + 3600 * 51)]
+    got = {r.user_id: (r.longest_run, r.run_start, r.events, r.pv) for r in accounts.crawler_accounts(events(spark, rows)).collect()}
+    assert got == {1: (30, _dt.datetime(2017, 11, 25, 20), 60, 60), 3: (25, _dt.datetime(2017, 11, 25), 50, 50)}
+
+
+def test_journeys_end_with_each_purchase(spark):
+    steps = [("pv", 1, 0), ("pv", 2, 5), ("buy", 2, 9), ("cart", 3, 9), ("buy", 3, 9), ("pv", 1, 10), ("buy", 1, 200_000), ("pv", 1, 200_001)]
+    got = purchases.purchase_journeys(events(spark, [(7, item, 5, code, START + t) for code, item, t in steps])).orderBy("buy_time")
+    assert [tuple(r)[3:] for r in got.collect()] == [(2, 2, 2, 0, 1, 9), (1, 1, 1, 0, 0, 199_990)]
