@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +58,8 @@ def purchase_propensity(ev: DataFrame, day: _dt.date, learn_days: int = 3) -> Da
     if kinds < 2:
         return now.select("user_id", F.lit(float(share or 0)).alias("score"))
     names = [c for c in past.columns if c not in ("day", "user_id", "bought")]
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=names, outputCol="features"),
-        LogisticRegression(labelCol="bought", regParam=1e-3, maxIter=50)]).fit(past)
-    return model.transform(now).select("user_id", vector_to_array("probability")[1].alias("score"))
+    learned = VectorAssembler(inputCols=names, outputCol="features").transform(past)
+    model = LogisticRegression(labelCol="bought", regParam=1e-3, maxIter=50).fit(learned)
+    # The weights say it all.  The model object would also carry the session it was trained in.
+    total = sum((F.col(c) * float(w) for c, w in zip(names, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("user_id", (1 / (1 + F.exp(-total))).alias("score"))
