@@ -18,6 +18,7 @@ def with_state(events: DataFrame, history: DataFrame, key: str, at: str, value:
     Events never meet all rows of their key.  Time is cut into blocks of length ``block``.
     Each block of a key starts with the row that held before it, and is then walked through in
     order of time, so a key with very many events is spread over as many tasks as it has blocks.
+    ``events`` is read twice; callers write it first if it is costly to compute.
     """
     number = F.floor(F.col(at) / block)
     changes = (history.where(F.col(key).isNotNull() & F.col(at).isNotNull())

@@ -103,6 +103,7 @@ def purchase_journeys(ev: DataFrame) -> DataFrame:
     pair = F.struct(*key).alias("pair")
     events = known.join(ends.select(*key).distinct(), key, "left_semi").select(
         pair, "item_id", "behavior_type", (-F.col("timestamp")).alias("at"))
+    events = materialize(ev.sparkSession, events, "journey-events")
     placed = with_state(events, ends.select(pair, (-F.col("timestamp")).alias("at"), F.col("timestamp").alias("end")),
                         "pair", "at", "end", JOURNEY_BLOCK).where("end is not null")
     items = placed.groupBy("pair", "end", "item_id").agg(

@@ -13,6 +13,7 @@ from cartwheel.functions import rfm as rfmx
 from cartwheel.operators.asof import with_state
 from cartwheel.operators.cleaning import filter_behavior
 from cartwheel.operators.ranking import bucket_edges, bucket_edges_of_many, with_bucket
+from cartwheel.session import materialize
 
 _MICROS = 1_000_000
 #: Purchases of an item within so many seconds are priced by one task.
@@ -27,6 +28,8 @@ def priced_purchases(ev: DataFrame, prices: DataFrame) -> DataFrame:
     """
     start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     sold = filter_behavior(ev, "buy").select("user_id", "item_id", "date", (F.col("timestamp") * _MICROS).alias("at"))
+    # The join reads the purchases twice; they are few beside the log, which is then read once.
+    sold = materialize(ev.sparkSession, sold, "purchases")
     changes = prices.select("item_id", F.timestamp_diff("MICROSECOND", start, F.col("valid_from")).alias("at"), "price_cents")
     return with_state(sold, changes, "item_id", "at", "price_cents", PRICE_BLOCK * _MICROS).drop("at")
 
