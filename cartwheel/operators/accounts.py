@@ -42,14 +42,16 @@ def segment_profiles(ev: DataFrame, rfm: DataFrame, top: int = 3) -> DataFrame:
     """
     code = F.col("behavior_type")
     buys = code == "buy"
-    sums = ev.groupBy("user_id", F.when(buys, F.col("hour")).alias("hour"), F.when(buys, F.col("category_id")).alias("category_id")).agg(
-        F.count_if(code == "pv").alias("pv"), F.count_if(buys).alias("buy"))
+    bought = [F.when(buys, F.col(c)).alias(c) for c in ("hour", "category_id")]
+    sums = ev.groupBy("user_id", *bought).agg(F.count_if(code == "pv").alias("pv"), F.count_if(buys).alias("buy"))
     known = materialize(ev.sparkSession, rfm.select("user_id", "segment"), "segments")
     acts = materialize(ev.sparkSession, sums.join(known, "user_id"), "segment-events")
-    totals = acts.groupBy("segment").agg(F.count_distinct("user_id").alias("active_users"), F.sum("pv").alias("pv"), F.sum("buy").alias("buy"))
+    totals = acts.groupBy("segment").agg(F.count_distinct("user_id").alias("active_users"),
+                                         F.sum("pv").alias("pv"), F.sum("buy").alias("buy"))
     peak = (acts.where("buy > 0").groupBy("segment", "hour").agg(F.sum("buy").alias("n"))
             .groupBy("segment").agg(F.max_by("hour", F.struct(F.col("n"), -F.col("hour"))).alias("buy_peak")))
-    sold = acts.where("buy > 0 and category_id is not null").groupBy("segment", "category_id").agg(F.sum("buy").alias("purchases"))
+    sold = (acts.where("buy > 0 and category_id is not null")
+            .groupBy("segment", "category_id").agg(F.sum("buy").alias("purchases")))
     best = (top_categories_per(sold, ["segment"], top).groupBy("segment")
             .agg(F.array_sort(F.collect_list(F.struct("position", "category_id"))).alias("_top")))
     out = known.groupBy("segment").agg(F.count("*").alias("users"))

@@ -22,7 +22,8 @@ def with_state(events: DataFrame, history: DataFrame, key: str, at: str, value:
     """
     number = F.floor(F.col(at) / block)
     changes = (history.where(F.col(key).isNotNull() & F.col(at).isNotNull())
-               .select(key, F.struct(F.col(at).cast("long").alias("since"), F.col(value)).alias("_state"), number.alias("_block")))
+               .select(key, F.struct(F.col(at).cast("long").alias("since"), F.col(value)).alias("_state"),
+                       number.alias("_block")))
 
     # One row for each block in which a key has changes or events.
     wanted = events.select(key, number.alias("_block")).distinct().withColumns(

@@ -59,7 +59,8 @@ def repurchase_analysis(ev: DataFrame) -> DataFrame:
     buys = filter_behavior(ev, "buy").select("user_id", "category_id", "date")
     alone = F.grouping("category_id") == 1
     users = (buys.groupingSets([["user_id", "category_id"], ["user_id"]], "user_id", "category_id")
-             .agg(F.sort_array(F.collect_set("date")).alias("days"), F.when(alone, "all").otherwise("category").alias("scope"))
+             .agg(F.sort_array(F.collect_set("date")).alias("days"),
+                  F.when(alone, "all").otherwise("category").alias("scope"))
              .where("scope = 'all' or category_id is not null").select("scope", "category_id", "days"))
     nobody = ev.sparkSession.range(1).select(F.lit("all").alias("scope"), F.lit(None).cast("long").alias("category_id"),
                                              F.array().cast("array<date>").alias("days"))

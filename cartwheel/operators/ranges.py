@@ -306,6 +306,8 @@ def first_events_by_range(ev: DataFrame, dates: DataFrame, n: int) -> DataFrame:
     by_date = ev.select("date", *order).withColumn("_n", F.row_number().over(Window.partitionBy("date").orderBy(*first)))
     rows = by_date.where(F.col("_n") <= n).join(dates, "date")
     by_range = rows.withColumn("_n", F.row_number().over(Window.partitionBy("range_id").orderBy(*first)))
-    listed = by_range.where(F.col("_n") <= n).groupBy("range_id").agg(F.sort_array(F.collect_list(F.struct("_n", *order))).alias("rows"))
+    listed = (by_range.where(F.col("_n") <= n).groupBy("range_id")
+              .agg(F.sort_array(F.collect_list(F.struct("_n", *order))).alias("rows")))
     shown = ["user_id", "item_id", "category_id", "behavior_type", "timestamp"]
-    return listed.select("range_id", F.transform("rows", lambda r: F.struct(*[r[c].alias(c) for c in shown])).alias("preview"))
+    rows = F.transform("rows", lambda r: F.struct(*[r[c].alias(c) for c in shown]))
+    return listed.select("range_id", rows.alias("preview"))

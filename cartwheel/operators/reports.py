@@ -35,7 +35,8 @@ def _listed(rows: DataFrame, order: str, name: str, shown: dict[str, str]) -> Da
 
     Callers pass rows that are few for each request: hours, or the best of something.
     """
-    lists = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(order, *[c for c in shown if c != order]))).alias("_l"))
+    fields = [order, *[c for c in shown if c != order]]
+    lists = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_l"))
     return lists.select("request_id", F.transform(
         "_l", lambda r: F.struct(*[r[c].cast(kind).alias(c) for c, kind in shown.items()])).alias(name))
 
@@ -59,7 +60,8 @@ def dashboard_page(ev: DataFrame, windows: DataFrame, rfm: DataFrame, start: _dt
                   "top_categories", {"category_id": "bigint", "purchases": "bigint"})
     first = ranges.with_range(windows, start, end).select("request_id", "range_id").join(
         ranges.first_events_by_range(ev, plan.dates, preview), "range_id").drop("range_id")
-    sizes = segment_counts(rfm).agg(F.sort_array(F.collect_list(F.struct((-F.col("users")).alias("n"), "segment"))).alias("_s"))
+    by_size = F.struct((-F.col("users")).alias("n"), "segment")
+    sizes = segment_counts(rfm).agg(F.sort_array(F.collect_list(by_size)).alias("_s"))
     sizes = sizes.select(F.transform("_s", lambda r: F.struct(
         r["segment"].alias("segment"), (-r["n"]).alias("users"))).alias("segments"))
 

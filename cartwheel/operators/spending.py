@@ -81,7 +81,8 @@ def price_change_effect(ev: DataFrame, prices: DataFrame, start: _dt.date = WIND
     by_item, day = Window.partitionBy("item_id").orderBy("valid_from"), F.expr("interval 1 day")
     old = F.lag("price_cents").over(by_item)
     first, last = (F.lit(str(d)).cast("timestamp_ntz") for d in (start + _dt.timedelta(days=1), end))
-    changes = (prices.select("item_id", "valid_from", old.alias("old_price_cents"), F.col("price_cents").alias("new_price_cents"))
+    changes = (prices.select("item_id", "valid_from", old.alias("old_price_cents"),
+                             F.col("price_cents").alias("new_price_cents"))
                .where("old_price_cents <> new_price_cents").where(F.col("valid_from").between(first, last)))
     code, at = F.col("behavior_type"), F.col("valid_from")
     seconds = ev.where(code.isin("pv", "buy")).groupBy("item_id", "date", "time").agg(
