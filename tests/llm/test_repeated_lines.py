@@ -1,6 +1,7 @@
 """Line deduplication against a search over all pairs of positions."""
 
 import random
+import re
 
 import pytest
 
@@ -8,38 +9,35 @@ from cartwheel.llm.repeated_lines import drop_repeated_passages
 
 
 def brute_force(rows, min_words):
-    """Delete each run of lines that makes up a passage and stands earlier already."""
-    lines = {i: [(n, line) for n, line in enumerate((t or "").split("\n")) if line.split()] for i, t in rows}
+    """Delete every run of sentences, of any length from ``min_words`` words on, that stands earlier already."""
+    lines = {i: [re.split(r"(?<=[.!?] )(?=\S)", line) for line in (t or "").split("\n")] for i, t in rows}
     first, gone = {}, {i: set() for i in lines}
     for i in sorted(lines):
-        for at in range(len(lines[i])):
-            words, end = 0, at
-            while end < len(lines[i]) and words < min_words:
-                words += len(lines[i][end][1].split())
-                end += 1
-            if words < min_words:
-                continue
-            run = lines[i][at:end]
-            text = tuple(line for _, line in run)
-            if text not in first:
-                first[text] = i, run[-1][0]
-            else:
-                gone[i] |= {n for n, _ in run if first[text][0] != i or n > first[text][1]}
-    return {i: t if not gone[i] else "\n".join(s for n, s in enumerate(t.split("\n")) if n not in gone[i])
-            for i, t in rows}
+        parts = [(n, k, part.split()) for n, line in enumerate(lines[i]) for k, part in enumerate(line) if part.split()]
+        for at in range(len(parts)):
+            for end in range(at + 1, len(parts) + 1):
+                run = parts[at:end]
+                if sum(len(words) for _, _, words in run) < min_words:
+                    continue
+                doc, until = first.setdefault(tuple(" ".join(words) for _, _, words in run), (i, end))
+                if (doc, until) != (i, end):
+                    gone[i] |= {(n, k) for p, (n, k, _) in enumerate(run, at) if doc != i or p >= until}
+    left = {i: [[part for k, part in enumerate(line) if (n, k) not in gone[i]] for n, line in enumerate(lines[i])] for i in lines}
+    return {i: t if not gone[i] else "\n".join("".join(line) for line in left[i] if line) for i, t in rows}
 
 
 @pytest.mark.parametrize("min_words,seed", [(50, 1), (6, 2), (12, 3)])
 def test_equals_brute_force(table, min_words, seed):
     rng = random.Random(seed)
-    pool = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 12))) for _ in range(25)]
+    pool = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 12))) + rng.choice(["", ".", "!"]) for _ in range(25)]
     passages = [[rng.choice(pool) for _ in range(rng.randint(1, 14))] for _ in range(12)]
     rows = [(0, None), (1, ""), (2, "\n\n"), (3, "\n".join([pool[0]] * 80))]
     for i in range(4, 70):
         text = []
         for _ in range(rng.randint(1, 4)):
             text += rng.choice(passages) if rng.random() < 0.6 else [f"only {i} {rng.random()}", ""]
-        rows.append((i, "\n".join(text)))
+        breaks = [rng.choice("\n ") if line[-1:] in tuple(".!") else "\n" for line in text]
+        rows.append((i, "".join(line + end for line, end in zip(text, breaks))))
     docs = table([(*r, "s", -1) for r in rows], "doc_id long, text string, line string, n_chars long")
     got = drop_repeated_passages(docs, min_words)
     assert got.columns == docs.columns
@@ -56,3 +54,11 @@ def test_odd_rows(table):
     got = drop_repeated_passages(table(rows, "doc_id long, text string")).collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(None, ""), (1, long), (1, long), (2, "own\nend")]))
     assert drop_repeated_passages(table([], "doc_id long, text string")).count() == 0
+
+
+def test_passage_inside_lines_and_the_end_of_a_run(table):
+    """Made-up texts: one shares sentences inside its lines, one a long line and the short line after it."""
+    one, two = ("w" + " w".join(map(str, range(a, b))) + "." for a, b in ((0, 60), (100, 140)))
+    rows = [(1, f"Start. {one} {two} Middle."), (2, f"Other words. {one}\n{two} Own end.\nLast."), (3, f"{one}\n{two}")]
+    got = drop_repeated_passages(table(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "Other words. \nOwn end.\nLast.", 3: ""}
