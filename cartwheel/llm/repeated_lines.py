@@ -1,6 +1,6 @@
 """Line deduplication: repeated runs of lines found with a distributed suffix array.
 
-Lines are cut after each sentence, so that a passage that starts or ends inside a line is
+Lines are cut after sentences, so that a passage that starts or ends inside a line is
 found as well.  These short lines form sequences of ids.  Prefix doubling ranks every
 position by its next 1, 2, 4, ... lines.  Positions that agree in lines of ``min_words``
 words together form one interval of the suffix array, whose common prefix is at least that
@@ -25,6 +25,19 @@ from cartwheel.plans.common import materialize
 KEY = ["key", "check"]
 #: Between two sentences of a line.
 SENTENCE = re.compile(rb"(?<=[.!?] )(?=\S)")
+#: A sentence of fewer words is not cut off from the one after it.
+SENTENCE_WORDS = 8
+
+
+def short_lines(line: bytes) -> list[bytes]:
+    """Cut a line after each sentence of ``SENTENCE_WORDS`` words or more."""
+    parts, open_ = [], []
+    for sentence in SENTENCE.split(line):
+        open_.append(sentence)
+        if len(sentence.split()) >= SENTENCE_WORDS:
+            parts.append(b"".join(open_))
+            open_ = []
+    return parts + [b"".join(open_)] if open_ else parts
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -39,7 +52,7 @@ def line_ids(docs: DataFrame) -> DataFrame:
             for r, text in enumerate(batch.column(3).cast(pa.large_binary()).to_pylist()):
                 before = len(ids)
                 for line in text.split(b"\n"):
-                    for part in SENTENCE.split(line):
+                    for part in short_lines(line):
                         size = len(part.split())
                         if size:
                             ids.append(xxhash.xxh3_64_intdigest(part.strip()))
@@ -65,7 +78,7 @@ def _without(text: str, starts, ends) -> str:
     left, at = [], 0
     for line in text.encode().split(b"\n"):
         parts = []
-        for part in SENTENCE.split(line):
+        for part in short_lines(line):
             here = bool(part.split())
             if not (here and at < len(gone) and gone[at]):
                 parts.append(part)
@@ -150,7 +163,8 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` without the later copies of passages of at least ``min_words`` words in whole sentences.
 
-    Sentences end with a line or with ``. ``, ``! `` or ``? ``.  The copy in the smallest
+    Sentences end with a line or with ``. ``, ``! `` or ``? ``; short ones count as part of
+    the next.  The copy in the smallest
     doc_id, and there the earliest, stays; rows without a doc_id come last.  Shorter repeats
     stay, so do lines without words, and null texts.  A passage that repeats within a document
     counts too.  Rows that are equal in doc_id and text are one document and stay alike.

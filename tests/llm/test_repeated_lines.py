@@ -8,9 +8,21 @@ import pytest
 from cartwheel.llm.repeated_lines import drop_repeated_passages
 
 
+def cut(line):
+    """Sentences of a line; one of fewer than eight words is joined to the next."""
+    parts = re.split(r"(?<=[.!?] )(?=\S)", line)
+    at = 0
+    while at < len(parts) - 1:
+        if len(re.split(r"(?<=[.!?] )(?=\S)", parts[at])[-1].split()) < 8:
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        else:
+            at += 1
+    return parts
+
+
 def brute_force(rows, min_words):
     """Delete every run of sentences, of any length from ``min_words`` words on, that stands earlier already."""
-    lines = {i: [re.split(r"(?<=[.!?] )(?=\S)", line) for line in (t or "").split("\n")] for i, t in rows}
+    lines = {i: [cut(line) for line in (t or "").split("\n")] for i, t in rows}
     first, gone = {}, {i: set() for i in lines}
     for i in sorted(lines):
         parts = [(n, k, part.split()) for n, line in enumerate(lines[i]) for k, part in enumerate(line) if part.split()]
@@ -59,6 +71,6 @@ def test_odd_rows(table):
 def test_passage_inside_lines_and_the_end_of_a_run(table):
     """Made-up texts: one shares sentences inside its lines, one a long line and the short line after it."""
     one, two = ("w" + " w".join(map(str, range(a, b))) + "." for a, b in ((0, 60), (100, 140)))
-    rows = [(1, f"Start. {one} {two} Middle."), (2, f"Other words. {one}\n{two} Own end.\nLast."), (3, f"{one}\n{two}")]
+    rows = [(1, f"The start has a sentence of its own here. {one} {two} Middle."), (2, f"Other words make up the start of this text. {one}\n{two} Own end.\nLast."), (3, f"{one}\n{two}")]
     got = drop_repeated_passages(table(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "Other words. \nOwn end.\nLast.", 3: ""}
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "Other words make up the start of this text. \nOwn end.\nLast.", 3: ""}
