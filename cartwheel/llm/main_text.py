@@ -8,13 +8,15 @@ text is what stands in slots, without the parts that are never content.
 
 from __future__ import annotations
 
+import functools
 import html as _html
 import itertools
 import json
+import math
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +52,6 @@ _LAYOUT = frozenset("has hide no not with without".split())
 DEEPEST = 150
 #: Templates are broadcast if they have at most this many characters together.
 BROADCAST = 50_000_000
-#: Lists of blocks with more pairs than this are matched from both ends only.
-PAIRS = 10_000
 
 
 class Node:
@@ -152,43 +152,86 @@ def _set_apart(nodes: list[Node]) -> None:
             node.apart = True
 
 
+def _in_order(left: tuple[int, ...], worth: Callable[[int], np.ndarray], width: int) -> list[tuple[int, int]]:
+    """The pairs of places in ``left`` and columns, both rising, with the most worth together.
+
+    ``worth`` gives the worth of an entry of ``left`` with each column.
+
+    Only some rows of the table of best totals are kept, and those between them are worked
+    out again on the way back, so that long lists need little memory.
+    """
+    def below(top: np.ndarray, entry: int) -> np.ndarray:
+        best = top.copy()
+        np.maximum(top[1:], top[:-1] + worth(entry), out=best[1:])
+        return np.maximum.accumulate(best)
+    step = math.isqrt(len(left)) + 1
+    kept = [np.zeros(width + 1, np.int64)]
+    for low in range(0, len(left), step):
+        kept.append(functools.reduce(below, left[low:low + step], kept[-1]))
+    pairs, j = [], width
+    for k in reversed(range(len(kept) - 1)):
+        rows = list(itertools.accumulate(left[k * step:(k + 1) * step], below, initial=kept[k]))
+        for i in range(len(rows) - 1, 0, -1):
+            if rows[i][j] > rows[i - 1][j]:
+                j = int(np.searchsorted(rows[i], rows[i][j])) - 1
+                pairs.append((k * step + i - 1, j))
+    return pairs[::-1]
+
+
 def align(a, b) -> tuple[int, list]:
     """Simple tree matching: the most nodes that two trees share in order, and their pairs.
 
-    Very long lists are matched from both ends as far as they agree.
+    Blocks of the same form, which is their key and the forms within, are compared once.  Equal
+    forms at both ends of two lists belong together in a best match, so only what lies between
+    them is searched.
     """
-    x, y = a.children, b.children
-    if not x or not y:
-        return 1, [(a, b)]
-    if len(x) == len(y) and all(p.key == q.key for p, q in zip(x, y)):
-        found = [align(p, q) for p, q in zip(x, y)]
-        return 1 + sum(f[0] for f in found), [(a, b), *(pair for f in found for pair in f[1])]
-    if len(x) * len(y) > PAIRS:
-        start = next((k for k, (p, q) in enumerate(zip(x, y)) if p.key != q.key), min(len(x), len(y)))
-        end = list(itertools.takewhile(lambda pair: pair[0].key == pair[1].key, zip(x[start:][::-1], y[start:][::-1])))
-        found = [align(p, q) for p, q in [*zip(x[:start], y[:start]), *reversed(end)]]
-        return 1 + sum(f[0] for f in found), [(a, b), *(pair for f in found for pair in f[1])]
-    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    pairs = {}
-    for i, p in enumerate(x):
-        row, up = best[i + 1], best[i]
-        for j, q in enumerate(y):
-            top = row[j] if row[j] >= up[j + 1] else up[j + 1]
-            if p.key == q.key:
-                pairs[i, j] = found = align(p, q) if p.children and q.children else (1, [(p, q)])
-                if up[j] + found[0] > top:
-                    top = up[j] + found[0]
-            row[j + 1] = top
-    i, j, out = len(x), len(y), [(a, b)]
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            out += pairs[i, j][1]
-    return 1 + best[-1][-1], out
+    numbers: dict[tuple, int] = {}
+    sizes: list[int] = []
+    of: dict[int, int] = {}
+
+    def number(node) -> int:
+        form = (node.key, *map(number, node.children))
+        if form not in numbers:
+            numbers[form] = len(sizes)
+            sizes.append(1 + sum(sizes[c] for c in form[1:]))
+        of[id(node)] = numbers[form]
+        return numbers[form]
+    number(a), number(b)
+    forms = list(numbers)
+
+    @functools.cache
+    def match(p: int, q: int) -> tuple[int, list[tuple[int, int]]]:
+        """Nodes that two forms share, and which of the blocks right within them belong together."""
+        x, y = forms[p][1:], forms[q][1:]
+        if p == q:
+            return sizes[p], [(i, i) for i in range(len(x))]
+        least = min(len(x), len(y))
+        start = next((k for k in range(least) if x[k] != y[k]), least)
+        end = next((k for k in range(least - start) if x[-1 - k] != y[-1 - k]), least - start)
+        pairs = [(i, i) for i in range(start)]
+        left, right = x[start:len(x) - end], y[start:len(y) - end]
+        if left and right:
+            kinds, place = np.unique(right, return_inverse=True)
+            same: dict[str, list[tuple[int, int]]] = {}
+            for k, g in enumerate(kinds.tolist()):
+                same.setdefault(forms[g][0], []).append((k, g))
+
+            @functools.lru_cache(maxsize=64)
+            def worth(f: int) -> np.ndarray:
+                shared = np.zeros(len(kinds), np.int64)
+                for k, g in same.get(forms[f][0], ()):
+                    shared[k] = match(f, g)[0]
+                return shared[place]
+            pairs += [(start + i, start + j) for i, j in _in_order(left, worth, len(right))]
+        pairs += [(len(x) - k, len(y) - k) for k in range(end, 0, -1)]
+        return 1 + sum(match(x[i], y[j])[0] for i, j in pairs), pairs
+
+    out, todo = [], [(a, b)]
+    while todo:
+        p, q = todo.pop()
+        out.append((p, q))
+        todo += [(p.children[i], q.children[j]) for i, j in reversed(match(of[id(p)], of[id(q)])[1])]
+    return len(out), out
 
 
 class Part:
@@ -219,7 +262,7 @@ def induce(pages: list[str]) -> str:
     return json.dumps(build(first))
 
 
-@lru_cache(maxsize=256)
+@functools.lru_cache(maxsize=256)
 def _template(stored: str) -> Part:
     def build(part: list) -> Part:
         return Part(part[0], part[1], [build(c) for c in part[2]])

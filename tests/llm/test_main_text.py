@@ -1,6 +1,9 @@
 """Main text of invented pages of one host."""
 
-from cartwheel.llm.main_text import align, extract, induce, main_text, parse
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from cartwheel.llm.main_text import Node, align, extract, induce, main_text, parse
 
 
 def page(title, *paragraphs, main="article", end="</body></html>"):
@@ -59,6 +62,36 @@ def test_tree_matching_finds_the_most_shared_nodes():
     assert [(x.key, x.text(), y.text()) for x, y in pairs][0][0] == "page"
 
 
+def test_long_lists_are_matched_like_short_ones():
+    """Invented lists that differ at both ends and in the middle, short and long."""
+    for n in (5, 400):
+        a = parse("<h1>a</h1>" + "<p>x</p>" * n + "<h2>m</h2>" + "<p>x</p>" * n + "<h3>z</h3>")
+        b = parse("<h4>b</h4>" + "<p>x</p>" * n + "<h2>m</h2><pre>c</pre>" + "<p>x</p>" * n + "<h5>y</h5>")
+        size, pairs = align(a, b)
+        assert size == len(pairs) == 2 * n + 2 and all(x.key == y.key for x, y in pairs)
+
+
+@settings(max_examples=100, deadline=None)
+@given(*[st.recursive(st.just(()), lambda t: st.lists(st.tuples(st.sampled_from("ab"), t), max_size=5), max_leaves=14)] * 2)
+def test_matching_equals_a_plain_search(x, y):
+    def tree(parts):
+        return [(k, tree(c)) for k, c in parts]
+
+    def most(p, q):
+        if not p or not q:
+            return 0
+        (k, c), (m, d) = p[-1], q[-1]
+        both = 1 + most(c, d) + most(p[:-1], q[:-1]) if k == m else 0
+        return max(both, most(p[:-1], q), most(p, q[:-1]))
+
+    def node(parts, key="page"):
+        made = Node(key)
+        made.children = [node(c, k) for k, c in parts]
+        return made
+    size, pairs = align(node(x), node(y))
+    assert size == len(pairs) == 1 + most(tree(x), tree(y))
+
+
 def test_pages(table):
     rows = [(k, f"https://www.Host.example/{k}", page(f"T{k}", f"text {k}", main="div"), "x") for k in range(9)]
     rows += [(20, None, None, "x"), (21, "nowhere", "", "x"), (None, "http://other.example", "<p>Alone</p>", "x"), rows[0]]
