@@ -93,6 +93,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_char
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float], **options) -> DataFrame:
-    """The rows of ``docs`` sorted into the mix, with their own columns only."""
+    """The rows of ``docs`` sorted into the mix, with their ``slot`` in it as the last column.
+
+    Stored rows may be read back in another order; the slot keeps their place.
+    """
     mixed = mix_sources(docs, weights, **options)
-    return mixed.orderBy(F.col("slot").asc_nulls_last(), F.xxhash64("doc_id", "text")).select(*docs.columns)
+    return (mixed.orderBy(F.col("slot").asc_nulls_last(), F.xxhash64("doc_id", "text"))
+            .select(*[c for c in docs.columns if c != "slot"], "slot"))

@@ -11,8 +11,9 @@ def test_stages(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, left = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = spark.createDataFrame(stage(spark, docs, folder).collect(), docs.schema)
-        assert docs.columns == columns, name
+        out = stage(spark, docs, folder)
+        docs = spark.createDataFrame(out.collect(), out.schema)
+        assert docs.columns == (columns + ["slot"] if name == "mixing" else columns), name
         assert 0 < docs.count() <= left, name
         left = docs.count()
     rows = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
@@ -30,3 +31,11 @@ def test_stored_documents_keep_their_place_in_the_mix(spark, data_root, tmp_path
     expected = {r.doc_id: r.slot for r in mix_sources(docs, tempered_weights(docs)).collect()}
     assert {r.doc_id: r.slot for r in encoded.collect()} == expected
     assert len(set(expected.values())) > 3 and None not in expected.values()
+
+
+def test_encoding_follows_the_mix_it_is_given(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    mixed = mix_sources(docs, {r.source: 1.0 for r in docs.select("source").distinct().collect()}, block_chars=5000)
+    encoded = dict(corpus_pipeline.STAGES)["encoding"](spark, mixed, folder)
+    assert {r.doc_id: r.slot for r in encoded.collect()} == {r.doc_id: r.slot for r in mixed.collect()}
