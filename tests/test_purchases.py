@@ -107,6 +107,15 @@ def test_runs_of_hours(spark):
     assert got == {1: (30, _dt.datetime(2017, 11, 25, 20), 60, 60), 3: (25, _dt.datetime(2017, 11, 25), 50, 50)}
 
 
+def test_hours_are_shuffled_by_the_day(spark, monkeypatch):
+    """A hundred users with events in every hour of nine days: nine rows each at most are shuffled, and none sorted."""
+    rows, kept, keep = [(u, 1, 1, "pv", START + 3600 * h) for u in range(100) for h in range(216)], [], accounts.materialize
+    monkeypatch.setattr(accounts, "materialize", lambda s, df, name: kept.append(df) or keep(s, df, name))
+    got = accounts.crawler_accounts(events(spark, rows)).collect()
+    assert {(r.longest_run, r.events) for r in got} == {(216, 216)} and len(got) == 100
+    assert "Window" not in kept[0]._jdf.queryExecution().toString()
+
+
 def test_journeys_end_with_each_purchase(spark):
     steps = [("pv", 1, 0), ("pv", 2, 5), ("buy", 2, 9), ("cart", 3, 9), ("buy", 3, 9), ("pv", 1, 10), ("buy", 1, 200_000), ("pv", 1, 200_001)]
     got = purchases.purchase_journeys(events(spark, [(7, item, 5, code, START + t) for code, item, t in steps])).orderBy("buy_time")
