@@ -51,15 +51,15 @@ def merge_deliveries(deliveries: list[DataFrame]) -> DataFrame:
 
     Equal records stay as often as the delivery with most of them holds them: a record that
     two deliveries carry is one event, and one that a delivery repeats is several.  Records are
-    counted before they are shuffled.
+    counted before they are shuffled, and shuffled once.
     """
     all_rows = None
     for i, rows in enumerate(deliveries):
         tagged = rows.withColumn("_source", F.lit(i))
         all_rows = tagged if all_rows is None else all_rows.unionByName(tagged)
     columns = deliveries[0].columns
-    times = (all_rows.groupBy(*columns, "_source").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy(*columns).agg(F.max("_n").alias("_n")))
+    counts = [F.count_if(F.col("_source") == i) for i in range(len(deliveries))]
+    times = all_rows.groupBy(*columns).agg(F.array_max(F.array(*counts)).alias("_n"))
     lists = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES).cast("long")))
     copies = F.explode(F.array_repeat(F.lit(1), F.least(F.lit(COPIES), F.col("_n") - F.col("_from")).cast("int")))
     return times.withColumn("_from", lists).select(*columns, copies.alias("_copy")).drop("_copy")

@@ -7,6 +7,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.plans.behavior import import_logs
 from cartwheel.sources import logs
@@ -43,6 +44,12 @@ def test_text_arrives_unchanged(spark, tmp_path):
     assert rows(logs.scan_export(spark, export_file(tmp_path / "log.json", records))) == expected
 
 
+def test_deliveries_are_shuffled_once(spark):
+    one = spark.range(5).withColumn("code", F.lit("pv"))
+    plan = logs.merge_deliveries([one, one])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_overlapping_deliveries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(logs, "COPIES", 3)
     a, b, c = ((i, i, None, "pv", TIME + i) for i in range(3))
