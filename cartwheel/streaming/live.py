@@ -79,8 +79,18 @@ def _writer(df: DataFrame, name: str, checkpoint: str, mode: str, trigger: dict)
             .trigger(**trigger))
 
 
-def _report(name: str, df: DataFrame, batch_id: int) -> None:
-    log.info("%s batch %d: %d rows", name, batch_id, df.count())
+def _publish(name: str, rows: DataFrame, batch_id: int, out_root: str) -> None:
+    """Append a batch's few figures as one file and report their number.
+
+    They are kept meanwhile, so that the batch is worked out once.  They are shuffled into one
+    file, as merely merging the tasks would leave all the work before to one of them.
+    """
+    figures = rows.repartition(1).persist()
+    try:
+        append_batch(figures, batch_id, out_root, name)
+        log.info("%s batch %d: %d rows", name, batch_id, figures.count())
+    finally:
+        figures.unpersist()
 
 
 # -- per-user summary ---------------------------------------------------------
@@ -158,8 +168,7 @@ def start_funnel_users(spark: SparkSession, source: str, out_root: str, checkpoi
         rows = (step_df.join(batch, step_df.step == batch.behavior_type, "left")
                 .select("step_no", "step",
                         F.coalesce("users", F.lit(0)).cast("bigint").alias("users")))
-        append_batch(rows.coalesce(1), batch_id, out_root, "funnel_users")
-        _report("funnel_users", rows, batch_id)
+        _publish("funnel_users", rows, batch_id, out_root)
 
     return (_writer(counts, "funnel_users", checkpoint, "complete",
                     trigger or {"availableNow": True})
@@ -200,8 +209,7 @@ def start_kpi_totals(spark: SparkSession, source: str, out_root: str, checkpoint
         F.count_if((kind == "event") & (code == "buy")).alias("total_buy"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.coalesce(1), batch_id, out_root, "kpi_totals")
-        _report("kpi_totals", batch, batch_id)
+        _publish("kpi_totals", batch, batch_id, out_root)
 
     return (_writer(totals, "kpi_totals", checkpoint, "complete",
                     trigger or {"availableNow": True})
@@ -235,8 +243,7 @@ def start_hourly_counts(spark: SparkSession, source: str, out_root: str, checkpo
               .groupBy("hour", "behavior_type").agg(F.count(F.lit(1)).alias("n")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.coalesce(1), batch_id, out_root, "hourly_counts")
-        _report("hourly_counts", batch, batch_id)
+        _publish("hourly_counts", batch, batch_id, out_root)
 
     return (_writer(counts, "hourly_counts", checkpoint, "complete",
                     trigger or {"availableNow": True})
