@@ -33,9 +33,8 @@ def test_stored_documents_keep_their_place_in_the_mix(spark, data_root, tmp_path
     assert len(set(expected.values())) > 3 and None not in expected.values()
 
 
-def test_encoding_follows_the_mix_it_is_given(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    mixed = mix_sources(docs, {r.source: 1.0 for r in docs.select("source").distinct().collect()}, block_chars=5000)
-    encoded = dict(corpus_pipeline.STAGES)["encoding"](spark, mixed, folder)
+def test_encoding_follows_the_mix_it_is_given(spark, table):
+    docs = table([(i, "ab"[i % 2], "text " * 9) for i in range(60)], "doc_id long, source string, text string")
+    mixed = mix_sources(docs, {"a": 3.0, "b": 1.0}, block_chars=90)
+    encoded = dict(corpus_pipeline.STAGES)["encoding"](spark, mixed, "")
     assert {r.doc_id: r.slot for r in encoded.collect()} == {r.doc_id: r.slot for r in mixed.collect()}
