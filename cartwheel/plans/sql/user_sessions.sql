@@ -12,7 +12,7 @@ marked AS (
     FROM ev WINDOW u AS (PARTITION BY user_id ORDER BY "timestamp")
 ),
 numbered AS (
-    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS session_no
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY "timestamp") AS session_no
     FROM marked
 )
 SELECT user_id, CAST(session_no AS INTEGER) AS session_no, min(time) AS start_time, max(time) AS end_time,
